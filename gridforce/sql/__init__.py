@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``<job>.sql`` file computes the same rows as the job of that name, over
+the tables registered as views under their own names, with the job's default
+parameters. Tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """{job name: SQL text} for every statement shipped in this folder."""
+    out = {}
+    for f in resources.files(__name__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return out
