@@ -20,9 +20,8 @@ from gridforce.operators import metadata
 from gridforce.operators.align import (CELL_KEYS, aligned_pair, alignment_summary, check_alignment,
                                        integrity_report)
 from gridforce.operators.audit import audit, verdict
-from gridforce.operators.boundary import boundary_split, close_year_boundary
-from gridforce.operators.derive import derive_targets, wide_targets
-from gridforce.operators.derive import keep_single_variable as project_one
+from gridforce.operators import boundary
+from gridforce.operators import derive
 from gridforce.operators.grid import TargetGrid, axis_ranks as grid_axis_ranks, default_target, source_axes
 from gridforce.operators.regrid import conservation_check, node_weights, regrid
 from gridforce.operators.timeaxis import infer_timestep as infer_step, step_counts
@@ -51,7 +50,7 @@ def _decoded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _boundary(spark: SparkSession, root: str) -> DataFrame:
-    return close_year_boundary(_decoded(spark, root))
+    return boundary.close_year_boundary(_decoded(spark, root))
 
 
 def _stream_path(root: str, name: str) -> str:
@@ -77,13 +76,13 @@ def _fields(spark: SparkSession, root: str, year: int, targets: Sequence[str] |
     summary = {(r.year, r.variable): r.bad_cells for r in alignment_summary(cells, targets).collect()}
     keep = [t for t in targets
             if len(catalog.target(t).inputs) == 1 or summary.get((year, t), 0) == 0]
-    return derive_targets(cells, keep)
+    return derive.derive_targets(cells, keep)
 
 
 def _one_input_field(spark: SparkSession, root: str, year: int, target: str) -> DataFrame:
     """Cells held once by every input of ``target``, with its derived value."""
     cells = _cells(spark, root, year, [target])
-    return derive_targets(cells, [target]).select(*CELL_KEYS, "value")
+    return derive.derive_targets(cells, [target]).select(*CELL_KEYS, "value")
 
 
 def _grid(field: DataFrame, step: float | None):
@@ -136,12 +135,12 @@ def streaming_raw_decode(spark: SparkSession, root: str) -> DataFrame:
 
 # Time axis -------------------------------------------------------------------
 
-def close_year_boundary_rows(spark: SparkSession, root: str) -> DataFrame:
+def close_year_boundary(spark: SparkSession, root: str) -> DataFrame:
     return _boundary(spark, root)
 
 
 def multi_year_boundary_split(spark: SparkSession, root: str) -> DataFrame:
-    return boundary_split(_boundary(spark, root))
+    return boundary.boundary_split(_boundary(spark, root))
 
 
 def time_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +189,7 @@ def load_target_inputs(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
     names = catalog.target(target).inputs
     h = raw.file_headers(files, years=[year, year + 1], short_names=names)
     dec = raw.decode_values(values, h).dropDuplicates(list(raw.DECODED_COLUMNS))
-    return close_year_boundary(dec, [year])
+    return boundary.close_year_boundary(dec, [year])
 
 
 def align_inputs_exact(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
@@ -219,7 +218,7 @@ def cloud_fraction_clip(spark: SparkSession, root: str, year: int = DEFAULT_YEAR
     return _one_input_field(spark, root, year, "CCover")
 
 
-def derive_all_targets(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def derive_targets(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return _fields(spark, root, year)
 
 
@@ -227,7 +226,7 @@ def keep_single_variable(spark: SparkSession, root: str, year: int = DEFAULT_YEA
                          variable: str = "Tair") -> DataFrame:
     t = catalog.target(variable).name
     cells = _cells(spark, root, year, catalog.TARGET_NAMES)
-    return project_one(wide_targets(cells, catalog.TARGET_NAMES), t)
+    return derive.keep_single_variable(derive.wide_targets(cells, catalog.TARGET_NAMES), t)
 
 
 def _accumulated(spark: SparkSession, root: str, year: int, names: Sequence[str]) -> DataFrame:
