@@ -188,7 +188,7 @@ def load_target_inputs(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
     values, files = _tables(spark, root)
     names = catalog.target(target).inputs
     h = raw.file_headers(files, years=[year, year + 1], short_names=names)
-    dec = raw.decode_values(values, h).dropDuplicates(list(raw.DECODED_COLUMNS))
+    dec = raw.collapse_repeats(raw.decode_values(values, h))
     return boundary.close_year_boundary(dec, [year])
 
 
@@ -346,6 +346,16 @@ def slab_import(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, variab
     return import_slabs(export_slabs(fld, lon_axis, fill_value), lon_axis, fill_value)
 
 
+def forcing_slab_export(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Published forcing fields of a year as dense (time, lat) lines over the
+    target longitudes, time as hours since 1871, missing cells as the fill."""
+    store, crep = _converted(spark, root, year)
+    fld = store.read("final", crep.published)
+    step = float(crep.written[0]["attrs"]["grid_step_degrees"]) if crep.written else 0.5
+    return export_slabs(fld, TargetGrid(step).lon_axis(), catalog.FILL_VALUE, lat="lat", lon="lon",
+                        time_code=timecodes.encode_hours_since_1871)
+
+
 # Publishing jobs -------------------------------------------------------------
 
 def _prepared(spark, root, years, targets=catalog.TARGET_NAMES, lat_order="descending", store=None):

@@ -55,12 +55,12 @@ def unpack(packed: str, fill: str, scale: str, offset: str) -> F.Column:
 
 
 def decode_values(values: DataFrame, headers: DataFrame) -> DataFrame:
-    """Decoded rows, repeats not yet collapsed: short_name, file_year, time,
-    latitude, longitude, value. Rows whose time cannot be decoded are dropped."""
+    """Decoded rows, repeats not yet collapsed: file_id, short_name, file_year,
+    time, latitude, longitude, value. Rows whose time cannot be decoded are dropped."""
     j = values.join(F.broadcast(headers), "file_id")
     return (
         j.select(
-            "short_name", "file_year",
+            "file_id", "short_name", "file_year",
             decode_cf_time(F.col("time_value"), F.col("time_units")).alias("time"),
             F.col("latitude").cast("double").alias("latitude"),
             wrap_longitude("longitude").alias("longitude"),
@@ -75,7 +75,15 @@ def decoded_values(values: DataFrame, files: DataFrame, archive_root: str = DEFA
                    short_names: Iterable[str] | None = None) -> DataFrame:
     """Decoded rows with exact repeats collapsed (one shuffle, combined map-side)."""
     h = file_headers(files, archive_root, years, short_names)
-    return decode_values(values, h).dropDuplicates(list(DECODED_COLUMNS))
+    return collapse_repeats(decode_values(values, h))
+
+
+def collapse_repeats(decoded: DataFrame) -> DataFrame:
+    """Drop exact repeats of decoded rows. A chosen file stands for exactly
+    one (short_name, file_year), so the file id replaces both names in the
+    grouping key, which keeps the key numeric."""
+    return (decoded.dropDuplicates(["file_id", "time", "latitude", "longitude", "value"])
+            .select(*DECODED_COLUMNS))
 
 
 def cf_times(values: DataFrame, files: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def decoded_stream(spark: SparkSession, values_path: str, files: DataFrame,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(values_path)
-    return decode_values(raw, file_headers(files, archive_root)).dropDuplicates(list(DECODED_COLUMNS))
+    decoded = decode_values(raw, file_headers(files, archive_root))
+    return decoded.dropDuplicates(["file_id", "time", "latitude", "longitude", "value"]).select(*DECODED_COLUMNS)
 
 
 def start_decode(spark: SparkSession, values_path: str, files: DataFrame, sink: str, checkpoint: str, *,
