@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from gridforce import catalog
 from gridforce.operators import metadata
-from gridforce.operators.align import alignment_summary, cell_table
+from gridforce.operators.align import cell_table, target_exact
 from gridforce.operators.boundary import close_year_boundary, file_years_for
 from gridforce.operators.derive import derive_targets
 from gridforce.operators.timeaxis import time_axis_gate, time_gaps
 from gridforce.session import stage_table
 from gridforce.sources.archive import DEFAULT_ARCHIVE_ROOT
-from gridforce.sources.raw import decode_values, file_headers
+from gridforce.sources.raw import decode_values, file_headers, frozen_headers
 from gridforce.sources.store import Entry, Store, pair_filter
 
 
@@ -50,7 +50,8 @@ def boundary_rows(values: DataFrame, files: DataFrame, years: Iterable[int], sho
     """Decoded rows of the given inputs assigned to output years, closing
     steps included; only the files of those years and the next are read."""
     years = sorted(set(years))
-    headers = file_headers(files, archive_root, years=file_years_for(years), short_names=short_names)
+    headers = frozen_headers(file_headers(files, archive_root, years=file_years_for(years),
+                                          short_names=short_names))
     return close_year_boundary(decode_values(values, headers), years)
 
 
@@ -62,12 +63,45 @@ def cells_for(values: DataFrame, files: DataFrame, years: Iterable[int], short_n
 
 def gate_from_cells(cells: DataFrame, short_names: Sequence[str]) -> DataFrame:
     """Time-axis gate per (year, short_name) computed from a wide cell table."""
+    return time_axis_gate(time_gaps(_input_step_counts(_per_step(cells, short_names, []), short_names)))
+
+
+def _per_step(cells: DataFrame, short_names: Sequence[str], targets: Sequence[str]) -> DataFrame:
+    """One row per (year, time): rows per input and seen/bad cells per target,
+    from one pass over the count columns of the cell table."""
+    aggs = [F.sum(F.col(f"n_{s}").cast("long")).alias(f"rows_{s}") for s in short_names]
+    for t in targets:
+        inputs = catalog.target(t).inputs
+        seen = None
+        for s in inputs:
+            c = F.col(f"n_{s}") >= 1
+            seen = c if seen is None else (seen | c)
+        aggs += [F.count(F.when(seen, 1)).alias(f"seen_{t}"),
+                 F.count(F.when(seen & ~target_exact(t), 1)).alias(f"bad_{t}")]
+    return cells.groupBy("year", "time").agg(*aggs)
+
+
+def _input_step_counts(steps: DataFrame, short_names: Sequence[str]) -> DataFrame:
     per_input = F.inline(F.array(*[
-        F.struct(F.lit(s).alias("short_name"), F.col(f"n_{s}").cast("long").alias("n"))
-        for s in short_names]))
-    counts = (cells.select("year", "time", per_input).where("n > 0")
-              .groupBy("year", "short_name", "time").agg(F.sum("n").alias("rows")))
-    return time_axis_gate(time_gaps(counts))
+        F.struct(F.lit(s).alias("short_name"), F.col(f"rows_{s}").alias("rows")) for s in short_names]))
+    return steps.select("year", "time", per_input).where("rows > 0")
+
+
+def checks_from_cells(cells: DataFrame, short_names: Sequence[str], targets: Sequence[str]):
+    """Time-axis gate per (year, input) and alignment per (year, target), from
+    one staged pass over the cell table; both results are small."""
+    # One row per (year, time): small, and read twice below.
+    steps = _per_step(cells, short_names, targets).cache()
+    gate = {(r.year, r.short_name): r for r in
+            time_axis_gate(time_gaps(_input_step_counts(steps, short_names))).collect()}
+    align_aggs = [F.sum(f"seen_{t}").alias(f"seen_{t}") for t in targets] + \
+        [F.sum(f"bad_{t}").alias(f"bad_{t}") for t in targets]
+    align = {}
+    for r in steps.groupBy("year").agg(*align_aggs).collect():
+        for t in targets:
+            align[(r.year, t)] = (int(r[f"seen_{t}"] or 0), int(r[f"bad_{t}"] or 0))
+    steps.unpersist()
+    return gate, align
 
 
 def canonical_sort(lat_order: str | dict[tuple[int, str], str]) -> list:
@@ -103,18 +137,17 @@ def prepare(spark: SparkSession, values: DataFrame, files: DataFrame, store: Sto
     short_names = inputs_of(targets)
     cells = stage_table(cells_for(values, files, years, short_names, archive_root), "cells")
 
-    gate = {(r.year, r.short_name): r for r in gate_from_cells(cells, short_names).collect()}
-    align = {(r.year, r.variable): r for r in alignment_summary(cells, targets).collect()}
+    gate, align = checks_from_cells(cells, short_names, targets)
     published = store.published_keys("stage1")
 
     ok = []
     for y, t in wanted:
-        a = align.get((y, t))
+        seen, bad = align.get((y, t), (0, 0))
         reason = None
-        if a is None or a.cells == 0:
+        if seen == 0:
             reason = "no input rows"
-        elif a.bad_cells > 0:
-            reason = f"inputs not aligned: {a.bad_cells} cells absent or repeated"
+        elif bad > 0:
+            reason = f"inputs not aligned: {bad} cells absent or repeated"
         else:
             for s in catalog.target(t).inputs:
                 g = gate.get((y, s))
@@ -139,6 +172,7 @@ def prepare(spark: SparkSession, values: DataFrame, files: DataFrame, store: Sto
         ok_targets = [t for t in targets if any(p[1] == t for p in ok)]
         data = derive_targets(cells, ok_targets).where(pair_filter(ok))
         report.written = store.publish("stage1", data, entries, overwrite=overwrite,
-                                       sort_by=canonical_sort(lat_order))
+                                       sort_by=canonical_sort(lat_order), published=published,
+                                       counts={k: align[k][0] for k in ok})
     store.record_failures("stage1", report.failures)
     return report

@@ -45,6 +45,18 @@ def file_headers(files: DataFrame, archive_root: str = DEFAULT_ARCHIVE_ROOT,
     return h
 
 
+def frozen_headers(headers: DataFrame) -> DataFrame:
+    """The chosen-file headers evaluated once and turned into a literal table.
+
+    The catalog has one row per parameter-year, so collecting it is bounded
+    by the archive's file count; later scans then broadcast a constant
+    instead of re-planning the folder listing in every job.
+    """
+    from gridforce.catalog import literal_frame
+    rows = headers.collect()
+    return literal_frame(headers.sparkSession, [tuple(r) for r in rows], headers.schema)
+
+
 def unpack(packed: str, fill: str, scale: str, offset: str) -> F.Column:
     """``packed * scale + offset`` in double, stored as float; NULL where the
     packed value is NULL or equals the fill marker (compared in the stored type)."""

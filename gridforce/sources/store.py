@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,26 +171,38 @@ class Store:
         return df
 
     def publish(self, stage: str, data: DataFrame, entries: list[Entry], overwrite: bool = False,
-                sort_by: list | None = None) -> list[dict]:
+                sort_by: list | None = None, published: dict | None = None,
+                counts: dict[tuple[int, str], int] | None = None) -> list[dict]:
         """Write the partitions of ``entries`` from ``data`` and record them.
 
         Refuses (raising ``OutputExists``, writing nothing) when any entry is
         already published and ``overwrite`` is false. Only the partitions in
         ``data`` are replaced; the manifest rows are appended after the data.
+        Row counts per partition are observed during the write unless the
+        caller already knows them (``counts``); ``published`` may pass the
+        current published keys to save a manifest read.
         """
         keys = [(e.year, e.variable) for e in entries]
         if not keys:
             return []
-        existing = set(self.published_keys(stage)) & set(keys)
+        known = published if published is not None else self.published_keys(stage)
+        existing = set(known) & set(keys)
         if existing and not overwrite:
             raise OutputExists(f"{stage} output exists for {sorted(existing)}; use overwrite")
         out = data.where(pair_filter(keys))
+        obs = None
+        if counts is None:
+            obs = Observation(f"publish_{stage}_{_new_write_id()}")
+            out = out.observe(obs, *[
+                F.count(F.when((F.col("year") == y) & (F.col("variable") == v), 1)).alias(f"n{k}")
+                for k, (y, v) in enumerate(keys)])
         order = ["year", "variable"] + list(sort_by or ["time"])
         (out.sortWithinPartitions(*order)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "variable").parquet(self.path(stage)))
-        counts = {(r.year, r.variable): r["count"] for r in
-                  self.read(stage, keys).groupBy("year", "variable").count().collect()}
+        if obs is not None:
+            got = obs.get
+            counts = {k: int(got[f"n{i}"]) for i, k in enumerate(keys)}
         rows = []
         base, now = _new_write_id(), _now()
         for k, e in enumerate(entries):
