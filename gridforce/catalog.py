@@ -171,11 +171,23 @@ def literal_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType)
     Python-side RDD, so using it in a job starts no Python worker)."""
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)])
+    structs = [F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(r, schema.fields)])
                for r in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+def _literal(v, dtype: T.DataType):
+    if v is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.MapType):
+        return F.create_map(*[F.lit(x) for kv in dict(v).items() for x in kv]).cast(dtype)
+    if isinstance(dtype, T.ArrayType):
+        return F.array(*[_literal(x, dtype.elementType) for x in v]).cast(dtype)
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.lit(v.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(dtype)
+    return F.lit(v).cast(dtype)
+
+
 def targets_frame(spark: SparkSession) -> DataFrame:
     """The ten targets as a small DataFrame, for broadcast joins."""
     rows = [(i + 1, t.name, list(t.inputs), t.canonical_units, t.final_units, t.standard_name,

@@ -31,18 +31,22 @@ class AlignmentError(ValueError):
 def cell_table(rows: DataFrame, short_names: Sequence[str]) -> DataFrame:
     """Wide table of inputs ``short_names`` from boundary rows
     (year, short_name, time, latitude, longitude, value)."""
+    # Inputs travel through the shuffle as a small integer code, so the
+    # per-input aggregates compare integers, not strings.
+    code_of = F.create_map(*[x for k, s in enumerate(short_names) for x in (F.lit(s), F.lit(k))])
+    narrow = (rows.where(F.col("short_name").isin(list(short_names)))
+              .select(*CELL_KEYS, F.element_at(code_of, F.col("short_name")).cast("tinyint").alias("p"),
+                      "value"))
     aggs = []
-    for s in short_names:
-        is_s = F.col("short_name") == s
+    for k, s in enumerate(short_names):
+        is_s = F.col("p") == k
         v = F.when(is_s, F.col("value"))
         aggs += [
             F.min(v).alias(f"_lo_{s}"),
             F.max(v).alias(f"_hi_{s}"),
             F.max(F.when(is_s & F.col("value").isNull(), 1).otherwise(0)).alias(f"_null_{s}"),
         ]
-    g = (rows.where(F.col("short_name").isin(list(short_names)))
-         .repartition("year", "time")
-         .groupBy(*CELL_KEYS).agg(*aggs))
+    g = narrow.repartition("year", "time").groupBy(*CELL_KEYS).agg(*aggs)
     cols = [F.col(k) for k in CELL_KEYS]
     for s in short_names:
         lo, hi, nul = F.col(f"_lo_{s}"), F.col(f"_hi_{s}"), F.col(f"_null_{s}")

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridforce.catalog import literal_frame
+
 STAGES = ("stage1", "final")
 
 CANONICAL_SCHEMA = T.StructType([
@@ -118,7 +120,7 @@ class Store:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return self.spark.createDataFrame([], schema)
+                return literal_frame(self.spark, [], schema)
             raise
 
     def manifest(self) -> DataFrame:
@@ -224,8 +226,9 @@ class Store:
 
     def _append(self, rows: list[dict]) -> None:
         if rows:
-            (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(self.manifest_path))
+            names = MANIFEST_SCHEMA.names
+            (literal_frame(self.spark, [tuple(r[n] for n in names) for r in rows], MANIFEST_SCHEMA)
+             .coalesce(1).write.mode("append").parquet(self.manifest_path))
 
     def partitions(self) -> DataFrame:
         """(stage, year, variable, n_rows) of every partition on disk."""
