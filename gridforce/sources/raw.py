@@ -91,11 +91,15 @@ def decoded_values(values: DataFrame, files: DataFrame, archive_root: str = DEFA
 
 
 def collapse_repeats(decoded: DataFrame) -> DataFrame:
-    """Drop exact repeats of decoded rows. A chosen file stands for exactly
-    one (short_name, file_year), so the file id replaces both names in the
-    grouping key, which keeps the key numeric."""
-    return (decoded.dropDuplicates(["file_id", "time", "latitude", "longitude", "value"])
-            .select(*DECODED_COLUMNS))
+    """Drop exact repeats of decoded rows.
+
+    A chosen file stands for exactly one (short_name, file_year), so grouping
+    on every column keeps the same rows as grouping on the file id and the
+    cell. Grouping on every column leaves no value to carry through the
+    aggregation buffer, so Spark plans a hash aggregate with a map-side
+    partial step; a subset key would carry the name through ``first`` and
+    fall back to sorting every row twice."""
+    return decoded.select("file_id", *DECODED_COLUMNS).distinct().select(*DECODED_COLUMNS)
 
 
 def cf_times(values: DataFrame, files: DataFrame) -> DataFrame:
