@@ -19,7 +19,11 @@ from gridforce.sources.raw import DECODED_COLUMNS, RAW_VALUES_SCHEMA, decode_val
 
 def decoded_stream(spark: SparkSession, values_path: str, files: DataFrame,
                    archive_root: str = DEFAULT_ARCHIVE_ROOT, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of decoded rows, exact repeats collapsed."""
+    """A streaming DataFrame of decoded rows, exact repeats collapsed.
+
+    Copies may arrive in any batch and in any order, so the deduplication
+    state keeps one key per distinct row and no watermark can retire keys;
+    on a cluster the session should use the RocksDB state store."""
     reader = spark.readStream.schema(RAW_VALUES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
