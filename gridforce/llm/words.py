@@ -40,6 +40,14 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _power_tables["up"][:n], _power_tables["down"][:n]
 
 
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums s and factors f, so that (s[b] - s[a]) * f[a] is a fingerprint of data[a:b] wherever it stands."""
+    up, down = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * up[:-1], out=total[1:])
+    return total, down
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; a bijection."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -111,9 +119,7 @@ class Words:
         self.starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
         self.ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
         self.bounds = np.searchsorted(self.starts, piece.offsets)
-        up, down = powers(n + 1)
-        total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * up[:n], out=total[1:])
+        total, down = byte_sums(data)
         self.hashes = mix((total[self.ends] - total[self.starts]) * down[self.starts])
 
     def __len__(self) -> int:
