@@ -32,6 +32,8 @@ from gridforce.session import new_folder, stage_table
 MAGIC = b"TOKRANS1"
 END_ID = 1
 BLOCK_IDS = 1 << 18
+#: Blocks that one task decodes, on average.
+TASK_BLOCKS = 8
 #: Ids after which a task begins a new file, so that its memory is bounded.
 FILE_IDS = 1 << 24
 
@@ -160,7 +162,9 @@ def _documents(with_ids: bool):
 def read_tokens(blocks: DataFrame, with_ids: bool = True) -> DataFrame:
     """Documents from the listed blocks: doc_id, start (ids before it), n_tokens and its ids or their checksum."""
     last = "ids array<int>" if with_ids else "ids_crc32 long"
-    return blocks.repartition(F.xxhash64("path", "block")).mapInArrow(_documents(with_ids), f"doc_id long, start long, n_tokens long, {last}")
+    # The list is small but its blocks are not: a fixed number of tasks keeps Spark from merging them.
+    tasks = 1 + blocks.count() // TASK_BLOCKS
+    return blocks.repartition(tasks, "path", "block").mapInArrow(_documents(with_ids), f"doc_id long, start long, n_tokens long, {last}")
 
 
 def token_report(docs: DataFrame, definition: str) -> DataFrame:
