@@ -26,7 +26,6 @@ from gridforce.catalog import DEFAULT_METHOD, check_method
 from gridforce.operators.grid import Axis, GridError, TargetGrid, cell_area_factor, default_target, source_axes
 
 FORCING_COLUMNS = ("year", "variable", "time", "lat", "lon", "value")
-METHODS_ALL = ("conservative", "bilinear", "linear", "block_mean_2x2")
 
 _EPS = 1e-9
 
@@ -132,18 +131,31 @@ def interpolation_weights(spark: SparkSession, src: Axis, tgt: Axis, periodic: b
     return _finish(spark, w, src, tgt, prefix)
 
 
+def every_target_cell(field: DataFrame, grid: TargetGrid, keys: Sequence[str]) -> DataFrame:
+    """Keys of the field with each target cell: they join the sums as rows
+    without a value, so that cells whose sources are all absent aren't lost."""
+    rows = field.select(*keys).distinct() \
+        .withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(grid.n_lat - 1)))) \
+        .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(grid.n_lon - 1))))
+    return rows.select(*keys, grid.lat_centre(F.col("_j")).alias("lat"), grid.lon_centre(F.col("_i")).alias("lon"))
+
+
 def apply_weights(field: DataFrame, lat_axis: Axis, lon_axis: Axis,
-                  lat_w: DataFrame, lon_w: DataFrame, keys: Sequence[str]) -> DataFrame:
+                  lat_w: DataFrame, lon_w: DataFrame, keys: Sequence[str],
+                  grid: TargetGrid) -> DataFrame:
     """sum(w * v) / sum(w) per (keys, target cell), NULL unless every one of
-    the stencil's contributors is present, non-NULL and has a weight."""
+    the stencil's contributors is present, non-NULL and has a weight. Cells
+    without any contributor have a row as well."""
     f = field.select(*keys, lat_axis.index_of("latitude").alias("lat_src"),
                      lon_axis.index_of("longitude").alias("lon_src"),
                      F.col("value").cast("double").alias("v"))
     x = (f.join(F.broadcast(lat_w.select("lat_src", "lat", "w_lat", "n_lat")), "lat_src")
          .join(F.broadcast(lon_w.select("lon_src", "lon", "w_lon", "n_lon")), "lon_src"))
     w = F.col("w_lat") * F.col("w_lon")
+    x = x.select(*keys, "lat", "lon", "v", "w_lat", "w_lon", "n_lat", "n_lon", F.lit(1).alias("_row"))
+    x = x.unionByName(every_target_cell(field, grid, keys), allowMissingColumns=True)
     g = x.groupBy(*keys, "lat", "lon").agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count("_row").alias("_n"),
         F.count("v").alias("_nv"),
         F.count(w).alias("_nw"),
         F.sum(w * F.col("v")).alias("_swv"),
@@ -172,10 +184,10 @@ def block_mean(field: DataFrame, lat_axis: Axis, lon_axis: Axis, grid: TargetGri
     j, i = lat_axis.index_of("latitude"), lon_axis.index_of("longitude")
     f = (field.select(*keys, j.alias("j"), i.alias("i"), "value")
          .where((F.col("j") < 2 * nj) & (F.col("i") < 2 * ni)))
-    g = f.groupBy(*keys, (F.col("j") / 2).cast("int").alias("J"), (F.col("i") / 2).cast("int").alias("I")) \
-        .agg(F.avg(F.col("value").cast("double")).alias("v"))
-    return g.select(*keys, grid.lat_centre(F.col("J")).alias("lat"),
-                    grid.lon_centre(F.col("I")).alias("lon"), F.col("v").cast("float").alias("value"))
+    f = f.select(*keys, grid.lat_centre((F.col("j") / 2).cast("int")).alias("lat"),
+                 grid.lon_centre((F.col("i") / 2).cast("int")).alias("lon"), F.col("value").cast("double").alias("v"))
+    f = f.unionByName(every_target_cell(field, grid, keys), allowMissingColumns=True)
+    return f.groupBy(*keys, "lat", "lon").agg(F.avg("v").cast("float").alias("value"))
 
 
 def axis_weights(spark: SparkSession, method: str, lat_axis: Axis, lon_axis: Axis,
@@ -208,7 +220,7 @@ def regrid(field: DataFrame, method: str = DEFAULT_METHOD, grid: TargetGrid | No
     if method == "block_mean_2x2":
         return block_mean(field, lat_axis, lon_axis, grid, keys)
     lat_w, lon_w = axis_weights(spark, method, lat_axis, lon_axis, grid)
-    return apply_weights(field, lat_axis, lon_axis, lat_w, lon_w, keys)
+    return apply_weights(field, lat_axis, lon_axis, lat_w, lon_w, keys, grid)
 
 
 def node_weights(nodes: DataFrame, lat_axis: Axis, lon_axis: Axis, grid: TargetGrid) -> DataFrame:
@@ -255,7 +267,3 @@ def conservation_check(field: DataFrame, grid: TargetGrid | None = None) -> Data
     rel = F.abs(F.col("target_mean") - F.col("source_mean")) / \
         F.greatest(F.abs(F.col("source_mean")), F.lit(1e-30))
     return j.select(*keys, "source_mean", "target_mean", rel.alias("rel_diff"))
-
-
-def method_column(method: str | None) -> Column:
-    return F.lit(check_method(method))

@@ -57,9 +57,11 @@ def infer_timestep(gaps: DataFrame, key: str = "short_name", check: bool = True)
         (F.col("min_gap") != F.col("max_gap")).alias("_irregular"),
     )
     if check:
-        bad = out.where("_irregular").select("year", key, "n_steps").limit(20).collect()
+        irregular = out.where("_irregular").select("year", key, "n_steps")
+        bad = irregular.limit(20).collect()
         if bad:
-            raise IrregularTimeStep(f"irregular time steps for {[tuple(r) for r in bad]}")
+            raise IrregularTimeStep(
+                f"irregular time steps for {irregular.count()} keys, among them {[tuple(r) for r in bad]}")
     return out.drop("_irregular")
 
 

@@ -224,9 +224,7 @@ def derive_targets(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) ->
 
 def keep_single_variable(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
                          variable: str = "Tair") -> DataFrame:
-    t = catalog.target(variable).name
-    cells = _cells(spark, root, year, catalog.TARGET_NAMES)
-    return derive.keep_single_variable(derive.wide_targets(cells, catalog.TARGET_NAMES), t)
+    return _fields(spark, root, year, [variable]).select(*CELL_KEYS, "value")
 
 
 def _accumulated(spark: SparkSession, root: str, year: int, names: Sequence[str]) -> DataFrame:

@@ -61,11 +61,6 @@ def cells_for(values: DataFrame, files: DataFrame, years: Iterable[int], short_n
     return cell_table(boundary_rows(values, files, years, short_names, archive_root), short_names)
 
 
-def gate_from_cells(cells: DataFrame, short_names: Sequence[str]) -> DataFrame:
-    """Time-axis gate per (year, short_name) computed from a wide cell table."""
-    return time_axis_gate(time_gaps(_input_step_counts(_per_step(cells, short_names, []), short_names)))
-
-
 def _per_step(cells: DataFrame, short_names: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """One row per (year, time): rows per input and seen/bad cells per target,
     from one pass over the count columns of the cell table."""

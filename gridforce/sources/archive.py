@@ -27,7 +27,7 @@ def archive_catalog(files: DataFrame, archive_root: str = DEFAULT_ARCHIVE_ROOT)
     places hold the file, the root copy wins. ``copies`` counts the matches.
     """
     root = archive_root.rstrip("/") + "/"
-    rest = F.substring(F.col("path"), len(root) + 1, 1 << 20)
+    rest = F.col("path").substr(F.lit(len(root) + 1), F.length("path"))
     in_root = F.col("path").startswith(root)
     folder = F.when(F.instr(rest, "/") > 0, F.substring_index(rest, "/", 1))
     name = F.substring_index(rest, "/", -1)

@@ -66,10 +66,17 @@ def unpack(packed: str, fill: str, scale: str, offset: str) -> F.Column:
             .cast("float"))
 
 
+def values_of_files(values: DataFrame, headers: DataFrame) -> DataFrame:
+    """Rows of the given files, by literal ids that the Parquet scan can skip row groups with.
+
+    The catalog has at most one row per parameter-year, so the list is small."""
+    return values.where(F.col("file_id").isin([r.file_id for r in headers.select("file_id").collect()]))
+
+
 def decode_values(values: DataFrame, headers: DataFrame) -> DataFrame:
     """Decoded rows, repeats not yet collapsed: file_id, short_name, file_year,
     time, latitude, longitude, value. Rows whose time cannot be decoded are dropped."""
-    j = values.join(F.broadcast(headers), "file_id")
+    j = values_of_files(values, headers).join(F.broadcast(headers), "file_id")
     return (
         j.select(
             "file_id", "short_name", "file_year",

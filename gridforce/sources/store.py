@@ -155,12 +155,18 @@ class Store:
         return {(r.year, r.variable): r.written_at for r in rows}
 
     def read(self, stage: str, pairs: Iterable[tuple[int, str]] | None = None) -> DataFrame:
-        """Cell rows of a stage, pruned to the given (year, variable) partitions."""
+        """Cell rows of a stage, pruned to the given (year, variable) partitions.
+
+        Only partitions that the manifest records as committed with rows are
+        read: files of a write that stopped before its manifest row, or that
+        an output without rows has replaced, don't count.
+        """
         schema = CANONICAL_SCHEMA if stage == "stage1" else FORCING_SCHEMA
-        df = self._read(self.path(stage), schema).select(*schema.names)
+        live = {(r.year, r.variable) for r in published_outputs(self.manifest())
+                .where((F.col("stage") == stage) & (F.col("n_rows") > 0)).select("year", "variable").collect()}
         if pairs is not None:
-            df = df.where(pair_filter(pairs))
-        return df
+            live &= {(int(y), v) for y, v in pairs}
+        return self._read(self.path(stage), schema).select(*schema.names).where(pair_filter(live))
 
     def scan(self, stage: str, year: int, variable: str) -> DataFrame:
         """One published variable-year; raises when it was never published or

@@ -7,7 +7,7 @@ from datetime import datetime
 from gridforce.plans import backfill as bf
 from gridforce.plans.jobs import _tables
 from gridforce.session import new_folder, read_table
-from gridforce.sources.store import Store
+from gridforce.sources.store import Entry, Store
 
 REQ = ("request_id long, submitted_at timestamp_ntz, years string, variables string, method string, "
        "overwrite boolean, dry_run boolean, lat_order string")
@@ -47,3 +47,13 @@ def test_rerun_writes_nothing(spark, small):
     assert not [r for r in second.rows if r[4] == "done"]
     for rid, c in first.counts.items():
         assert c["pairs"] == c["scheduled"] + c["skipped"]
+
+
+def test_an_output_without_rows_replaces_the_old_one(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.sql("select 2020 year, 'Tair' variable, timestamp_ntz'2020-01-01' time, 1.0D latitude, 2.0D longitude, 3.0F value")
+    entry = Entry(year=2020, variable="Tair", id="x", units="K")
+    store.publish("stage1", rows, [entry])
+    assert store.read("stage1").count() == 1
+    store.publish("stage1", rows.limit(0), [entry], overwrite=True)
+    assert store.read("stage1").count() == 0

@@ -113,3 +113,12 @@ def test_source_axes_reject_irregular(spark):
     rows = [(2023, "X", 0, lat, 0.0, 1.0) for lat in (-90.0, 0.0, 10.0, 90.0)]
     with pytest.raises(GridError):
         source_axes(spark.createDataFrame(rows, SCHEMA))
+
+
+@pytest.mark.parametrize("method", ["conservative", "bilinear", "linear", "block_mean_2x2"])
+def test_cells_without_any_source_are_empty_rows(spark, method):
+    rows = [(t, -90.0 + 45 * j, 45.0 * i, 1.0) for t in (1, 2) for j in range(5) for i in range(8) if t == 1 or j > 2]
+    field = spark.createDataFrame(rows, "time int, latitude double, longitude double, value double")
+    out = regrid(field, method, TargetGrid(90.0)).collect()
+    assert sorted(r.time for r in out) == [1] * 8 + [2] * 8
+    assert all(r.value is None for r in out if r.time == 2 and r.lat < 0)
