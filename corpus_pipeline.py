@@ -19,7 +19,8 @@ from gridforce.session import read_table, stage_table
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return measured(docs).where("kept").select(docs.columns)
+    # Stored first: a filter on the verdict would be pushed into its expressions and repeat them many times.
+    return stage_table(measured(docs).select(*docs.columns, "kept"), "judged").where("kept").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
