@@ -28,14 +28,15 @@ class AlignmentError(ValueError):
     """Raised when inputs do not hold exactly the same cells once each."""
 
 
-def cell_table(rows: DataFrame, short_names: Sequence[str]) -> DataFrame:
+def cell_table(rows: DataFrame, short_names: Sequence[str], keys: Sequence[str] = CELL_KEYS) -> DataFrame:
     """Wide table of inputs ``short_names`` from boundary rows
-    (year, short_name, time, latitude, longitude, value)."""
+    (year, short_name, time, latitude, longitude, value). ``keys`` ends with
+    time, latitude and longitude."""
     # Inputs travel through the shuffle as a small integer code, so the
     # per-input aggregates compare integers, not strings.
     code_of = F.create_map(*[x for k, s in enumerate(short_names) for x in (F.lit(s), F.lit(k))])
     narrow = (rows.where(F.col("short_name").isin(list(short_names)))
-              .select(*CELL_KEYS, F.element_at(code_of, F.col("short_name")).cast("tinyint").alias("p"),
+              .select(*keys, F.element_at(code_of, F.col("short_name")).cast("tinyint").alias("p"),
                       "value"))
     aggs = []
     for k, s in enumerate(short_names):
@@ -46,8 +47,8 @@ def cell_table(rows: DataFrame, short_names: Sequence[str]) -> DataFrame:
             F.max(v).alias(f"_hi_{s}"),
             F.max(F.when(is_s & F.col("value").isNull(), 1).otherwise(0)).alias(f"_null_{s}"),
         ]
-    g = narrow.repartition("year", "time").groupBy(*CELL_KEYS).agg(*aggs)
-    cols = [F.col(k) for k in CELL_KEYS]
+    g = narrow.repartition(*keys[:-2]).groupBy(*keys).agg(*aggs)
+    cols = [F.col(k) for k in keys]
     for s in short_names:
         lo, hi, nul = F.col(f"_lo_{s}"), F.col(f"_hi_{s}"), F.col(f"_null_{s}")
         distinct_values = F.when(lo.isNull(), 0).when(lo == hi, 1).otherwise(2)

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from gridforce.functions.timecodes import year_start
 
-BOUNDARY_COLUMNS = ("year", "short_name", "time", "latitude", "longitude", "value")
-
 
 def file_years_for(years: Iterable[int]) -> list[int]:
     """File years a set of output years reads: each year and the next."""
@@ -30,15 +28,14 @@ def close_year_boundary(decoded: DataFrame, years: Iterable[int] | None = None)
     A row belongs to its file year when its time falls inside that year; the
     row at exactly 1 January 00:00 of its file year is also the closing step of
     the year before. Rows outside their file's year (such as a file starting an
-    hour early) are dropped.
+    hour early) are dropped. Columns other than the file's own are kept.
     """
     own = F.year("time") == F.col("file_year")
     closing = F.col("time") == year_start("file_year")
     years_of_row = F.when(closing, F.array(F.col("file_year") - 1, F.col("file_year"))) \
         .otherwise(F.array(F.col("file_year")))
-    out = decoded.where(own).select(
-        F.explode(years_of_row).alias("year"),
-        "short_name", "time", "latitude", "longitude", "value")
+    kept = [c for c in decoded.columns if c not in ("file_id", "file_year")]
+    out = decoded.where(own).select(F.explode(years_of_row).alias("year"), *kept)
     if years is not None:
         out = out.where(F.col("year").isin(sorted(set(years))))
     return out

@@ -32,8 +32,10 @@ def formula(name: str) -> Column:
     return formulas[catalog.target(name).name]()
 
 
-def derive_targets(cells: DataFrame, targets: Sequence[str], exact_only: bool = True) -> DataFrame:
-    """Long rows (year, variable, time, latitude, longitude, value) for each
+def derive_targets(cells: DataFrame, targets: Sequence[str], exact_only: bool = True,
+                   keys: Sequence[str] = CELL_KEYS) -> DataFrame:
+    """Long rows (year, variable, time, latitude, longitude, value), after any
+    further ``keys``, for each
     target at every cell its inputs hold (exactly once, with ``exact_only``).
     NULL values are kept; the value is narrowed to float once."""
     parts = [
@@ -44,9 +46,9 @@ def derive_targets(cells: DataFrame, targets: Sequence[str], exact_only: bool =
         )
         for t in targets
     ]
-    return (cells.select(*CELL_KEYS, F.inline(F.array(*parts)))
+    return (cells.select(*keys, F.inline(F.array(*parts)))
             .where("_keep")
-            .select(*FIELD_COLUMNS))
+            .select(*(k for k in keys if k not in CELL_KEYS), *FIELD_COLUMNS))
 
 
 def wide_targets(cells: DataFrame, targets: Sequence[str]) -> DataFrame:

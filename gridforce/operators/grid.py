@@ -8,7 +8,6 @@ join weights on integer indices, never on computed floating coordinates.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +35,9 @@ class Axis:
     def last(self) -> float:
         return self.origin + (self.size - 1) * self.step
 
-    def coordinate(self, index: int) -> float:
-        return self.origin + index * self.step
+    def coordinate(self, index: Column) -> Column:
+        """Coordinate at an index column."""
+        return F.lit(self.origin) + index.cast("double") * F.lit(self.step)
 
     def index_of(self, coord: Column | str) -> Column:
         """Zero-based ascending index of a coordinate column on this axis."""
@@ -162,7 +162,3 @@ def axis_ranks(field: DataFrame, lat_order: str = "descending",
 def cell_area_factor(lower_deg: Column, upper_deg: Column) -> Column:
     """sin(upper) - sin(lower): the latitude factor of a cell's area."""
     return F.sin(F.radians(upper_deg)) - F.sin(F.radians(lower_deg))
-
-
-def degrees_close(a: float, b: float) -> bool:
-    return math.isclose(a, b, rel_tol=0, abs_tol=1e-9)

@@ -12,6 +12,7 @@ from gridforce import catalog
 CANONICAL_DIMS = ["time", "latitude", "longitude"]
 FORCING_DIMS = ["time", "lat", "lon"]
 CONVENTIONS = "CF-1.6"
+NAMING_CONVENTIONS = "ALMA-3, CF-1.6, AMIP"
 
 
 def run_stamp(now: datetime | None = None) -> str:
@@ -60,18 +61,25 @@ def forcing_attrs(name: str, year: int, stamp: str, method: str, grid_step: floa
     a = {f"{name}.{k}": v for k, v in variable_attrs(name, "final").items()}
     a.update({
         "Conventions": CONVENTIONS,
+        "conventions": NAMING_CONVENTIONS,
         "stage": "final",
         "id": forcing_id(name, year),
         "history": f"{stamp}: regridded ({method}) to {grid_step:g} degrees with final units",
+        "time.standard_name": "time",
+        "time.long_name": "Time",
         "time.axis": "T",
         "time.units": "hours since 1871-01-01 00:00:00",
         "time.calendar": "proleptic_gregorian",
+        "lat.standard_name": "latitude",
+        "lat.long_name": "Latitude",
         "lat.axis": "Y",
         "lat.units": "degrees_north",
+        "lon.standard_name": "longitude",
+        "lon.long_name": "Longitude",
         "lon.axis": "X",
         "lon.units": "degrees_east",
         "regrid_method": method,
-        "grid_step_degrees": f"{grid_step:g}",
+        "grid_step_degrees": repr(grid_step),
         "grid_shape": f"{int(round(180 / grid_step))}x{int(round(360 / grid_step))}",
         "_FillValue": repr(catalog.FILL_VALUE),
     })
@@ -79,6 +87,19 @@ def forcing_attrs(name: str, year: int, stamp: str, method: str, grid_step: floa
     return a
 
 
+def attribute_rows(manifest: DataFrame) -> DataFrame:
+    """Attributes of written forcing outputs, one row each: year, variable,
+    scope (variable, time, lat, lon or file), name and value. Of the file's own
+    attributes only the conventions are listed; the others describe the run."""
+    x = manifest.select("year", "variable", F.explode("attrs").alias("key", "value"))
+    dotted = F.col("key").contains(".")
+    prefix = F.substring_index("key", ".", 1)
+    scope = F.when(~dotted, "file").when(prefix == F.col("variable"), "variable").otherwise(prefix)
+    rows = x.select("year", "variable", scope.alias("scope"), F.substring_index("key", ".", -1).alias("name"), "value",
+                    (dotted | F.col("key").isin("Conventions", "conventions")).alias("listed"))
+    return rows.where("listed").drop("listed")
+
+
 def canonical_id(name: str, year: int) -> str:
     return f"ERA5.STAGE1.{name}.{year}"
 

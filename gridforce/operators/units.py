@@ -36,9 +36,14 @@ def final_units_column() -> F.Column:
     return _by_variable({t.name: F.lit(t.final_units) for t in catalog.TARGETS}, F.lit(None).cast("string"))
 
 
-def canonical_units_column() -> F.Column:
-    return _by_variable({t.name: F.lit(t.canonical_units) for t in catalog.TARGETS},
-                        F.lit(None).cast("string"))
+def forcing_value(dt: F.Column) -> F.Column:
+    """``value`` of a row's ``variable`` in final units, for steps of ``dt`` seconds."""
+    v = F.col("value")
+    rules = {n: units.energy_to_flux(v, dt) for n in ENERGY}
+    rules.update({n: units.depth_to_mass_flux(v, dt) for n in DEPTH})
+    rules["CCover"] = physics.clip_unit_interval(v)
+    rules["Qair"] = physics.floor_at_zero(v)
+    return _by_variable(rules, v.cast("double")).cast("float")
 
 
 def to_forcing_units(field: DataFrame, steps: DataFrame | None = None) -> DataFrame:
@@ -46,13 +51,8 @@ def to_forcing_units(field: DataFrame, steps: DataFrame | None = None) -> DataFr
     (``dt=<seconds>`` for accumulated variables whose step is not an hour)."""
     steps = field_timesteps(field) if steps is None else steps
     j = field.join(F.broadcast(steps.select("year", "variable", "dt")), ["year", "variable"])
-    v, dt = F.col("value"), F.col("dt")
-    rules = {n: units.energy_to_flux(v, dt) for n in ENERGY}
-    rules.update({n: units.depth_to_mass_flux(v, dt) for n in DEPTH})
-    rules["CCover"] = physics.clip_unit_interval(v)
-    rules["Qair"] = physics.floor_at_zero(v)
-    value = _by_variable(rules, v.cast("double")).cast("float")
+    dt = F.col("dt")
     note = F.when(F.col("variable").isin(*ACCUMULATED) & (dt != HOURLY),
                   F.concat(F.lit("dt="), F.round(dt).cast("bigint").cast("string")))
     cols = [c for c in field.columns if c != "value"]
-    return j.select(*cols, value.alias("value"), final_units_column().alias("units"), note.alias("note"))
+    return j.select(*cols, forcing_value(dt).alias("value"), final_units_column().alias("units"), note.alias("note"))

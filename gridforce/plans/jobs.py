@@ -16,9 +16,10 @@ from gridforce import catalog
 from gridforce.catalog import literal_frame
 from gridforce.functions import timecodes
 from gridforce.functions.physics import floor_at_zero
-from gridforce.operators import metadata
+from gridforce.operators import metadata, reports
 from gridforce.operators.align import (CELL_KEYS, aligned_pair, alignment_summary, check_alignment,
                                        integrity_report)
+from gridforce.operators.areas import coverage, node_overlaps
 from gridforce.operators.audit import audit, verdict
 from gridforce.operators import boundary
 from gridforce.operators import derive
@@ -27,9 +28,10 @@ from gridforce.operators.regrid import conservation_check, node_weights, regrid
 from gridforce.operators.timeaxis import infer_timestep as infer_step, step_counts
 from gridforce.operators.timeaxis import time_axis_gate as axis_gate, time_gaps as gaps_of
 from gridforce.operators.units import field_timesteps, to_forcing_units
+from gridforce.plans import areas
 from gridforce.plans import backfill as bf
 from gridforce.plans.convert import convert
-from gridforce.plans.prepare import cells_for, inputs_of, prepare
+from gridforce.plans.prepare import cells_for, inputs_of, prepare, readiness
 from gridforce.session import new_folder, read_table, stage_table
 from gridforce.sources import archive, raw
 from gridforce.sources.slabs import export_slabs, import_slabs
@@ -160,7 +162,8 @@ def cell_integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _year_times(spark: SparkSession, root: str) -> DataFrame:
-    return _boundary(spark, root).select("year", "time").distinct()
+    times = raw.file_times(*_tables(spark, root))
+    return boundary.close_year_boundary(times).select("year", "time").distinct()
 
 
 def encode_time_canonical(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +178,7 @@ def encode_time_forcing(spark: SparkSession, root: str) -> DataFrame:
 
 def leap_year_step_count(spark: SparkSession, root: str) -> DataFrame:
     log_years = read_table(spark, root, "output_log").select("year")
-    file_years = _decoded(spark, root).select(F.col("file_year").alias("year"))
+    file_years = raw.file_times(*_tables(spark, root)).select(F.col("file_year").alias("year"))
     years = log_years.unionByName(file_years).distinct()
     return years.select(F.col("year").cast("int"), timecodes.is_leap_year("year").alias("leap"),
                         timecodes.steps_in_closed_year("year").cast("int").alias("steps"))
@@ -247,19 +250,17 @@ def depth_to_mass_flux(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
 # Grids and regridding --------------------------------------------------------
 
 def axis_ranks(spark: SparkSession, root: str, lat_order: str = "descending") -> DataFrame:
-    return grid_axis_ranks(_decoded(spark, root), lat_order)
+    return grid_axis_ranks(raw.file_nodes(*_tables(spark, root)), lat_order)
 
 
 def target_grid_cells(spark: SparkSession, root: str, step: float | None = None) -> DataFrame:
-    dec = _decoded(spark, root)
-    _, grid = _grid(dec, step)
+    _, grid = _grid(raw.file_nodes(*_tables(spark, root)), step)
     return grid.cells(spark)
 
 
 def conservative_weights(spark: SparkSession, root: str, step: float | None = None) -> DataFrame:
-    dec = _decoded(spark, root)
-    axes, grid = _grid(dec, step)
-    nodes = dec.select("latitude", "longitude").distinct()
+    nodes = raw.file_nodes(*_tables(spark, root))
+    axes, grid = _grid(nodes, step)
     return node_weights(nodes, axes[0], axes[1], grid)
 
 
@@ -328,30 +329,62 @@ def forcing_unit_conversion(spark: SparkSession, root: str, year: int = DEFAULT_
     return to_forcing_units(regrid(fld, "conservative", grid, axes), steps)
 
 
+def forcing_monthly_means(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Monthly mean of every forcing variable at every target cell."""
+    return reports.monthly_means(forcing_unit_conversion(spark, root, year))
+
+
+def forcing_value_audit(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Share of missing and physically impossible values per forcing variable."""
+    return reports.value_audit(stage_table(forcing_unit_conversion(spark, root, year), "forcing"))
+
+
+# Areas ----------------------------------------------------------------------
+
+def regrid_area_weights(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each target cell every regional grid covers."""
+    nodes = areas.area_nodes(read_table(spark, root, "area_values"))
+    return coverage(node_overlaps(nodes, areas.FORCING_GRID), areas.FORCING_GRID)
+
+
+def area_forcing(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the forcing output of all regional fields and returns its rows."""
+    return areas.build_area_forcing(read_table(spark, root, "area_values"))[0]
+
+
 # Slabs ----------------------------------------------------------------------
 
 def dense_slab_export(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, variable: str = "Tair",
                       fill_value: float = catalog.FILL_VALUE) -> DataFrame:
     fld = _fields(spark, root, year, [variable])
-    _, lon_axis = source_axes(fld)
-    return export_slabs(fld, lon_axis, fill_value)
+    return export_slabs(fld, *source_axes(fld), fill_value)
 
 
 def slab_import(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, variable: str = "Tair",
                 fill_value: float = catalog.FILL_VALUE) -> DataFrame:
     fld = _fields(spark, root, year, [variable])
-    _, lon_axis = source_axes(fld)
-    return import_slabs(export_slabs(fld, lon_axis, fill_value), lon_axis, fill_value)
+    lat_axis, lon_axis = source_axes(fld)
+    return import_slabs(export_slabs(fld, lat_axis, lon_axis, fill_value), lon_axis, fill_value)
 
 
 def forcing_slab_export(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Published forcing fields of a year as dense (time, lat) lines over the
     target longitudes, time as hours since 1871, missing cells as the fill."""
+    return _forcing_slabs(spark, root, year, catalog.FILL_VALUE)[0]
+
+
+def forcing_slab_import(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
+                        fill_value: float = catalog.FILL_VALUE) -> DataFrame:
+    """Forcing fields of a year read back from their dense lines, one row per cell."""
+    slabs, lon_axis = _forcing_slabs(spark, root, year, fill_value)
+    return import_slabs(slabs, lon_axis, fill_value, lat="lat", lon="lon")
+
+
+def _forcing_slabs(spark, root, year, fill_value):
     store, crep = _converted(spark, root, year)
-    fld = store.read("final", crep.published)
-    step = float(crep.written[0]["attrs"]["grid_step_degrees"]) if crep.written else 0.5
-    return export_slabs(fld, TargetGrid(step).lon_axis(), catalog.FILL_VALUE, lat="lat", lon="lon",
-                        time_code=timecodes.encode_hours_since_1871)
+    grid = TargetGrid(float(crep.written[0]["attrs"]["grid_step_degrees"]) if crep.written else 0.5)
+    return export_slabs(store.read("final", crep.published), grid.lat_axis(), grid.lon_axis(), fill_value,
+                        lat="lat", lon="lon", time_code=timecodes.encode_hours_since_1871), grid.lon_axis()
 
 
 # Publishing jobs -------------------------------------------------------------
@@ -435,6 +468,17 @@ def forcing_metadata(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -
             .select("stage", "year", "variable", "units", "source_units", "method", "n_rows", "dims", "attrs"))
 
 
+def forcing_file_attributes(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Attributes stored with each forcing output of a year, one row each."""
+    store, _ = _converted(spark, root, year, stop=False)
+    return metadata.attribute_rows(store.manifest().where("stage = 'final' and status = 'committed'"))
+
+
+def preparation_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each archive year and target can be prepared, and the first obstacle."""
+    return readiness(*_tables(spark, root))
+
+
 def prepare_and_convert_year_variable(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
                                       variable: str = "Tair", method: str = catalog.DEFAULT_METHOD,
                                       overwrite: bool = False) -> DataFrame:

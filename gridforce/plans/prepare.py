@@ -14,15 +14,17 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridforce import catalog
+from gridforce.catalog import literal_frame
 from gridforce.operators import metadata
 from gridforce.operators.align import cell_table, target_exact
 from gridforce.operators.boundary import close_year_boundary, file_years_for
 from gridforce.operators.derive import derive_targets
 from gridforce.operators.timeaxis import time_axis_gate, time_gaps
-from gridforce.session import stage_table
-from gridforce.sources.archive import DEFAULT_ARCHIVE_ROOT
+from gridforce.session import staged
+from gridforce.sources.archive import DEFAULT_ARCHIVE_ROOT, archive_catalog, unusable_files
 from gridforce.sources.raw import decode_values, file_headers, frozen_headers
 from gridforce.sources.store import Entry, Store, pair_filter
 
@@ -111,6 +113,48 @@ def canonical_sort(lat_order: str | dict[tuple[int, str], str]) -> list:
     return ["time", key, "longitude"]
 
 
+READINESS_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("ready", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("short_name", T.StringType()),
+])
+
+
+def readiness(values: DataFrame, files: DataFrame, archive_root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
+    """Whether each archive year and target can be prepared, and if not, the
+    first obstacle and the input that has it.
+
+    Obstacles, in order: no_file, no_next_file, unusable_file, the first
+    failure of the input's time axis, not_aligned (of both inputs together).
+    """
+    spark = values.sparkSession
+    held = {(r.short_name, r.year) for r in archive_catalog(files, archive_root).select("short_name", "year").collect()}
+    unusable = {tuple(r) for r in unusable_files(files, archive_root).collect()}
+    years = sorted({y for _, y in held})
+    gate, align = {}, {}
+    if years:
+        with staged(cells_for(values, files, years, catalog.SHORT_NAMES, archive_root), "cells") as cells:
+            gate, align = checks_from_cells(cells, catalog.SHORT_NAMES, catalog.TARGET_NAMES)
+
+    def axis_failure(s: str, y: int) -> str | None:
+        return gate[y, s].first_failure if (y, s) in gate else "too_few_steps"
+
+    rules = [lambda s, y: "no_file" if (s, y) not in held else None,
+             lambda s, y: "no_next_file" if (s, y + 1) not in held else None,
+             lambda s, y: "unusable_file" if {(s, y), (s, y + 1)} & unusable else None,
+             axis_failure]
+    rows = []
+    for y in years:
+        for t in catalog.TARGETS:
+            broken = next(((rule(s, y), s) for rule in rules for s in t.inputs if rule(s, y)), None)
+            if broken is None and len(t.inputs) > 1 and align[y, t.name][1]:
+                broken = "not_aligned", None
+            rows.append((y, t.name, broken is None, *(broken or (None, None))))
+    return literal_frame(spark, rows, READINESS_SCHEMA)
+
+
 def prepare(spark: SparkSession, values: DataFrame, files: DataFrame, store: Store,
             years: Iterable[int], targets: Sequence[str] = catalog.TARGET_NAMES, *,
             overwrite: bool = False, lat_order: str | dict[tuple[int, str], str] = "descending",
@@ -119,22 +163,42 @@ def prepare(spark: SparkSession, values: DataFrame, files: DataFrame, store: Sto
     """Prepare and publish canonical outputs for every (year, target) asked.
 
     A pair fails - publishing nothing, recorded as a failed attempt - when
-    its inputs have no rows, are not exactly aligned, fail the time-axis gate,
-    or are already published and ``overwrite`` is off. Other pairs go on.
+    it is already published and ``overwrite`` is off, an input file is unusable
+    (such as one holding another variable), or its inputs have no rows, are not
+    exactly aligned or fail the time-axis gate. The first two are found before
+    any value is read. Other pairs go on.
     """
     years = sorted(set(years))
     targets = [catalog.target(t).name for t in targets]
     wanted = sorted(set(pairs)) if pairs is not None else [(y, t) for y in years for t in targets]
-    targets = [t for t in targets if any(p[1] == t for p in wanted)]
     report = PrepareReport()
     if not wanted:
         return report
-    short_names = inputs_of(targets)
-    cells = stage_table(cells_for(values, files, years, short_names, archive_root), "cells")
-
-    gate, align = checks_from_cells(cells, short_names, targets)
     published = store.published_keys("stage1")
+    unusable = {tuple(r) for r in unusable_files(files, archive_root).collect()}
+    possible = []
+    for y, t in wanted:
+        bad = [f"{s} {k}" for s in catalog.target(t).inputs for k in (y, y + 1) if (s, k) in unusable]
+        if (y, t) in published and not overwrite:
+            report.failures.append((y, t, "output exists"))
+        elif bad:
+            report.failures.append((y, t, f"unusable input file: {bad[0]}"))
+        else:
+            possible.append((y, t))
+    targets = [t for t in targets if any(p[1] == t for p in possible)]
+    if possible:
+        short_names = inputs_of(targets)
+        with staged(cells_for(values, files, {y for y, _ in possible}, short_names, archive_root), "cells") as cells:
+            _publish_passing(cells, short_names, targets, possible, store, report, published, overwrite, lat_order, stamp)
+    store.record_failures("stage1", report.failures)
+    return report
 
+
+def _publish_passing(cells: DataFrame, short_names: Sequence[str], targets: Sequence[str], wanted: Sequence[tuple[int, str]],
+                     store: Store, report: PrepareReport, published: dict, overwrite: bool,
+                     lat_order: str | dict[tuple[int, str], str], stamp: str | None) -> None:
+    """Check the wanted pairs on the aligned cells, publish those that pass and add all to the report."""
+    gate, align = checks_from_cells(cells, short_names, targets)
     ok = []
     for y, t in wanted:
         seen, bad = align.get((y, t), (0, 0))
@@ -149,8 +213,6 @@ def prepare(spark: SparkSession, values: DataFrame, files: DataFrame, store: Sto
                 if g is not None and not g.passed:
                     reason = f"time axis of {s}: {g.first_failure}"
                     break
-        if reason is None and (y, t) in published and not overwrite:
-            reason = "output exists"
         if reason is None:
             ok.append((y, t))
         else:
@@ -169,5 +231,3 @@ def prepare(spark: SparkSession, values: DataFrame, files: DataFrame, store: Sto
         report.written = store.publish("stage1", data, entries, overwrite=overwrite,
                                        sort_by=canonical_sort(lat_order), published=published,
                                        counts={k: align[k][0] for k in ok})
-    store.record_failures("stage1", report.failures)
-    return report

@@ -109,6 +109,24 @@ def collapse_repeats(decoded: DataFrame) -> DataFrame:
     return decoded.select("file_id", *DECODED_COLUMNS).distinct().select(*DECODED_COLUMNS)
 
 
+def file_times(values: DataFrame, files: DataFrame) -> DataFrame:
+    """Distinct (short_name, file_year, time) of the chosen files. Stored time
+    numbers are made distinct before decoding, so no cell is shuffled."""
+    h = frozen_headers(file_headers(files))
+    stored = values_of_files(values, h).select("file_id", "time_value").distinct()
+    return (stored.join(F.broadcast(h), "file_id")
+            .select("short_name", "file_year", decode_cf_time(F.col("time_value"), F.col("time_units")).alias("time"))
+            .where(F.col("time").isNotNull()))
+
+
+def file_nodes(values: DataFrame, files: DataFrame) -> DataFrame:
+    """Distinct (latitude, longitude) of the chosen files, longitudes wrapped."""
+    h = file_headers(files).where(decode_cf_time(F.lit(0.0), F.col("time_units")).isNotNull())
+    stored = values_of_files(values, h).where(F.col("time_value").isNotNull()).select("latitude", "longitude").distinct()
+    return stored.select(F.col("latitude").cast("double").alias("latitude"),
+                         wrap_longitude("longitude").alias("longitude")).distinct()
+
+
 def cf_times(values: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct (file_id, time_value) of files with known time units, decoded."""
     h = files.where(F.col("time_units").isNotNull()).select("file_id", "time_units")

@@ -197,7 +197,8 @@ class Store:
         existing = set(known) & set(keys)
         if existing and not overwrite:
             raise OutputExists(f"{stage} output exists for {sorted(existing)}; use overwrite")
-        out = data.where(pair_filter(keys))
+        # Each task writes one stretch of time, so the files of an output follow each other in time.
+        out = data.where(pair_filter(keys)).repartitionByRange("year", "variable", "time")
         obs = None
         if counts is None:
             obs = Observation(f"publish_{stage}_{_new_write_id()}")

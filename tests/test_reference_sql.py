@@ -12,7 +12,7 @@ from gridforce.plans import jobs
 from gridforce.plans.sql import reference_sql
 from tests.compare import assert_same_rows
 
-TABLES = ("raw_values", "archive_files", "output_log", "backfill_requests")
+TABLES = ("raw_values", "archive_files", "area_values", "output_log", "backfill_requests")
 STATEMENTS = reference_sql()
 
 
