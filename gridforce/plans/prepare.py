@@ -24,7 +24,7 @@ from gridforce.operators.boundary import close_year_boundary, file_years_for
 from gridforce.operators.derive import derive_targets
 from gridforce.operators.timeaxis import time_axis_gate, time_gaps
 from gridforce.session import staged
-from gridforce.sources.archive import DEFAULT_ARCHIVE_ROOT, archive_catalog, unusable_files
+from gridforce.sources.archive import DEFAULT_ARCHIVE_ROOT, archive_catalog, mislabelled_files, unusable_files
 from gridforce.sources.raw import decode_values, file_headers, frozen_headers
 from gridforce.sources.store import Entry, Store, pair_filter
 
@@ -163,8 +163,8 @@ def prepare(spark: SparkSession, values: DataFrame, files: DataFrame, store: Sto
     """Prepare and publish canonical outputs for every (year, target) asked.
 
     A pair fails - publishing nothing, recorded as a failed attempt - when
-    it is already published and ``overwrite`` is off, an input file is unusable
-    (such as one holding another variable), or its inputs have no rows, are not
+    it is already published and ``overwrite`` is off, an input file holds
+    another variable than its name says, or its inputs have no rows, are not
     exactly aligned or fail the time-axis gate. The first two are found before
     any value is read. Other pairs go on.
     """
@@ -175,14 +175,14 @@ def prepare(spark: SparkSession, values: DataFrame, files: DataFrame, store: Sto
     if not wanted:
         return report
     published = store.published_keys("stage1")
-    unusable = {tuple(r) for r in unusable_files(files, archive_root).collect()}
+    mislabelled = {tuple(r) for r in mislabelled_files(files, archive_root).collect()}
     possible = []
     for y, t in wanted:
-        bad = [f"{s} {k}" for s in catalog.target(t).inputs for k in (y, y + 1) if (s, k) in unusable]
+        bad = [f"{s} {k}" for s in catalog.target(t).inputs for k in (y, y + 1) if (s, k) in mislabelled]
         if (y, t) in published and not overwrite:
             report.failures.append((y, t, "output exists"))
         elif bad:
-            report.failures.append((y, t, f"unusable input file: {bad[0]}"))
+            report.failures.append((y, t, f"input file holds another variable: {bad[0]}"))
         else:
             possible.append((y, t))
     targets = [t for t in targets if any(p[1] == t for p in possible)]

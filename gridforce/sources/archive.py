@@ -93,12 +93,18 @@ def header_check(files: DataFrame, archive_root: str = DEFAULT_ARCHIVE_ROOT) ->
 
 
 def unusable_files(files: DataFrame, archive_root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
-    """(short_name, year) whose chosen file fails a header check, such as one
-    that holds another variable than its name says."""
+    """(short_name, year) whose chosen file fails a header check."""
     bad = header_check(files, archive_root).where(~F.col("usable")).select("file_id")
     return archive_catalog(files, archive_root).join(bad, "file_id").select("short_name", "year")
 
 
+def mislabelled_files(files: DataFrame, archive_root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
+    """(short_name, year) whose chosen file holds another variable than its name
+    says. A header without a variable name contradicts nothing."""
+    return (chosen_files(files, archive_root).where(F.col("short_name") != F.col("expected_short_name"))
+            .select(F.col("expected_short_name").alias("short_name"), "year"))
+
+
 def missing_downloads(spark: SparkSession, files: DataFrame, first_year: int, last_year: int,
                       archive_root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
     """Parameter-years of ``[first_year, last_year]`` with no catalog file,

@@ -47,7 +47,7 @@ def test_a_file_with_another_variable_is_refused(spark, monkeypatch):
         "* except (short_name)", "case when file_id = 100 then 'sp' else short_name end as short_name")
     monkeypatch.setattr("tests.test_prepare.read_table", lambda s, f, n: files if n == "archive_files" else read_table(s, f, n))
     store, report = run(spark, folder, ["Tair", "PSurf"])
-    assert report.failures == [(2001, "Tair", "unusable input file: t2m 2001")]
+    assert report.failures == [(2001, "Tair", "input file holds another variable: t2m 2001")]
     assert {r.variable for r in store.read("stage1").select("variable").distinct().collect()} == {"PSurf"}
 
 
