@@ -111,7 +111,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             continue
         buckets = batch.column("bucket").to_numpy()
         last = int(np.searchsorted(buckets, buckets[-1]))
-        if held and (last or held[-1].column("bucket")[-1].as_py() != buckets[0]):
+        if last or (held and held[-1].column("bucket")[-1].as_py() != buckets[0]):
             yield pa.Table.from_batches([*held, batch.slice(0, last)])
             held = []
         held.append(batch.slice(last))
