@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridforce.llm import decontamination, html_text, language_model, mixing, near_duplicates, quality, repeated_bytes, repeated_passages, sharding, token_files
+from gridforce.llm import decontamination, html_text, language_model, lexical_search, license_scan, mixing, near_duplicates, quality, repeated_bytes, repeated_passages, sharding, token_files
 from gridforce.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -66,3 +66,13 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
 def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of all documents, as read back from the files they were written to."""
     return token_files.token_report(read_table(spark, folder, "documents"), tokenizer_definition())
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return license_scan.license_report(read_table(spark, folder, "documents"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
