@@ -43,11 +43,11 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage (a lost executor re-reads the table instead of
     recomputing the shuffle) and lets later checks read only the columns they
-    need.
+    need. The schema is known, so no job has to look for it.
     """
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -58,7 +58,7 @@ def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
     path = new_folder(spark, label)
     try:
         df.write.parquet(path)
-        yield spark.read.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
     finally:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
