@@ -29,6 +29,9 @@ from gridforce.session import stage_table
 #: What identifies a path: its length and its hashes.
 PATH = ["depth", "a", "b"]
 
+#: Probes of the search between two written tables.
+PROBES = 4
+
 _TWO_FATTEST = "{high} - {high} % shiftleft(1L, length(bin({low} ^ {high})) - 1)"
 
 
@@ -68,49 +71,51 @@ def expanded(chains: DataFrame, paths: DataFrame) -> DataFrame:
     return steps.where("depth > low and depth <= high").select(*PATH, "chain")
 
 
-def located(searching: DataFrame, nodes: DataFrame, steps: DataFrame, paths: DataFrame) -> DataFrame:
+def located(searching: DataFrame, nodes: DataFrame, steps: DataFrame, paths: DataFrame, longest: int) -> DataFrame:
     """Where conversations leave the trie: conv_id, length, chain and at (the depth; chain is null at the root).
 
-    `searching` has conv_id and length, `nodes` and `steps` are those of the trie.
+    `searching` has conv_id and length, which is at most `longest`; `nodes` and `steps` are those of the trie.
     """
     handles = nodes.select(*PATH, F.col("chain").alias("found"), F.col("high").alias("end"))
     zero = F.lit(0).cast("long")
     state = searching.select("conv_id", "length", zero.alias("low"), F.col("length").alias("high"), zero.alias("reach"), F.lit(None).cast("long").alias("chain"))
-    done = None
-    while True:
-        probe = state.withColumn("depth", two_fattest("low", "high")).join(paths.select("conv_id", *PATH), ["conv_id", "depth"])
-        met, hit = probe.join(handles, PATH, "left"), F.col("found").isNotNull()
-        state = stage_table(met.select(
-            "conv_id", "length", F.when(hit, F.col("end")).otherwise(F.col("low")).alias("low"), F.when(hit, F.col("high")).otherwise(F.col("depth") - 1).alias("high"),
-            F.when(hit, F.col("depth")).otherwise(F.col("reach")).alias("reach"), F.coalesce("found", "chain").alias("chain")), "search")
-        finished = state.where("low >= high")
-        done = finished if done is None else done.union(finished)
-        state = state.where("low < high")
-        if state.isEmpty():
-            break
+    # The two-fattest depth of what is left gets less fat with every probe, which bounds their number.
+    for k in range(1, longest.bit_length() + 1):
+        probe = state.withColumn("depth", F.when(F.col("low") < F.col("high"), two_fattest("low", "high")).otherwise(0))
+        # Finished searches look for a path that no node has, each for its own.
+        probe = probe.join(paths.select("conv_id", *PATH), ["conv_id", "depth"], "left").withColumn("a", F.coalesce("a", "conv_id"))
+        met, hit, missed = probe.join(handles, PATH, "left"), F.col("found").isNotNull(), F.col("found").isNull() & (F.col("depth") > 0)
+        state = met.select(
+            "conv_id", "length", F.when(hit, F.col("end")).otherwise(F.col("low")).alias("low"), F.when(missed, F.col("depth") - 1).otherwise(F.col("high")).alias("high"),
+            F.when(hit, F.col("depth")).otherwise(F.col("reach")).alias("reach"), F.coalesce("found", "chain").alias("chain"))
+        if k % PROBES == 0:
+            state = stage_table(state, "search")
     # The last node found, or the one below it, holds the exit; the turns after the handle tell where.
-    ahead = paths.select("conv_id", *PATH).join(done.select("conv_id", "reach"), "conv_id").where("depth > reach")
+    state = stage_table(state, "search")
+    ahead = paths.select("conv_id", *PATH).join(state.select("conv_id", "reach"), "conv_id").where("depth > reach")
     deepest = ahead.join(steps.withColumnRenamed("chain", "beside"), PATH).groupBy("conv_id").agg(F.max(F.struct("depth", "beside")).alias("exit"))
-    return done.join(deepest, "conv_id", "left").select(
+    return state.join(deepest, "conv_id", "left").select(
         "conv_id", "length", F.coalesce("exit.beside", "chain").alias("chain"), F.coalesce("exit.depth", "reach").alias("at"))
 
 
 def build(paths: DataFrame) -> DataFrame:
     """PATH of every node of the trie, from the paths of all conversations, with the chain it lies on."""
-    searching = stage_table(paths.where("last").select("conv_id", F.col("depth").alias("length")), "searching")
-    exits = searching.select("conv_id", "length", F.lit(None).cast("long").alias("chain"), F.lit(0).cast("long").alias("at"))
+    exits = paths.where("last").select("conv_id", F.col("depth").alias("length"), F.lit(None).cast("long").alias("chain"), F.lit(0).cast("long").alias("at"))
+    longest = exits.agg(F.max("length")).head()[0]
     chains = branches = steps = None
-    while not searching.isEmpty():
-        if chains is not None:
-            exits = stage_table(located(searching, compacted(chains, branches, paths), steps, paths).where("at < length"), "exits")
+    while longest:
         following = exits.withColumn("depth", F.col("at") + 1).join(paths.select("conv_id", *PATH), ["conv_id", "depth"])
         first = following.groupBy(*PATH).agg(F.max(F.struct("length", (-F.col("conv_id")).alias("order"), "conv_id", "chain", "at")).alias("x")).select("x.*")
         first = stage_table(first.select(F.col("conv_id").alias("chain"), F.col("at").alias("low"), F.col("length").alias("high"), F.col("chain").alias("beside")), "batch")
-        left = first.where("beside is not null").select(F.col("beside").alias("chain"), F.col("low").alias("high"))
-        added = first.select("chain", "low", "high")
-        chains, branches = (added, left) if chains is None else (chains.union(added), branches.union(left))
-        steps = stage_table(expanded(chains, paths), "steps")
-        searching = stage_table(exits.select("conv_id", "length").join(first.select(F.col("chain").alias("conv_id")), "conv_id", "left_anti"), "searching")
+        added, left = first.select("chain", "low", "high"), first.where("beside is not null").select(F.col("beside").alias("chain"), F.col("low").alias("high"))
+        new = stage_table(expanded(added, paths), "steps")
+        chains, branches, steps = (added, left, new) if steps is None else (chains.union(added), branches.union(left), steps.union(new))
+        searching = stage_table(exits.select("conv_id", "length").join(added.select(F.col("chain").alias("conv_id")), "conv_id", "left_anti"), "searching")
+        longest = searching.agg(F.max("length")).head()[0]
+        if longest:
+            nodes = stage_table(compacted(chains, branches, paths), "nodes")
+            exits = stage_table(located(searching, nodes, steps, paths, longest).where("at < length"), "exits")
+            longest = exits.agg(F.max("length")).head()[0]
     return steps if steps is not None else paths.select(*PATH, F.col("conv_id").alias("chain"))
 
 
