@@ -1,22 +1,23 @@
 """Grid axes: the regular source axes found in data, and the target grid.
 
-Axes are tiny (one row per coordinate), so they are computed once and kept as
-small descriptions - origin, step and size - from which index columns,
-weight tables and cell tables are generated with ``spark.range``. Data rows
+An axis is described by its origin, step and size, which Spark finds for every
+field at once; coordinates never leave the executors. Index columns, weight
+tables and cell tables are generated from these descriptions, and data rows
 join weights on integer indices, never on computed floating coordinates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridforce.catalog import check_lat_order
 
-# Largest axis accepted (a 0.01 degree global grid has 36,000 longitudes).
-MAX_AXIS_SIZE = 1_000_000
+# Degrees by which coordinates may miss even spacing.
+TOLERANCE = 1e-6
 
 
 class GridError(ValueError):
@@ -53,33 +54,41 @@ class Axis:
             (F.lit(self.origin) + F.col("id") * F.lit(self.step)).alias("coordinate"))
 
 
-def axis_from_coordinates(coords: list[float], name: str) -> Axis:
-    """Check that sorted distinct coordinates are equally spaced."""
-    xs = sorted(set(coords))
-    if not xs:
-        raise GridError(f"no {name} coordinates")
-    if len(xs) == 1:
-        return Axis(xs[0], 0.0, 1)
-    step = (xs[-1] - xs[0]) / (len(xs) - 1)
-    tol = 1e-6 * step
-    for k, x in enumerate(xs):
-        if abs(x - (xs[0] + k * step)) > tol:
-            raise GridError(f"{name} axis is not regular near {x}")
-    return Axis(xs[0], step, len(xs))
+def axis_table(field: DataFrame, keys: Sequence[str] = (), lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """The axes of each field that ``keys`` tell apart: (keys..., axis, origin, last, size, gap, even).
+
+    ``gap`` is the smallest difference between coordinates and ``even`` says whether all lie within
+    TOLERANCE of equal spacing. The windows see distinct coordinates, not cells.
+    """
+    stored = field.select(*keys, F.inline(F.array(
+        F.struct(F.lit("latitude").alias("axis"), F.col(lat).alias("c")), F.struct(F.lit("longitude").alias("axis"), F.col(lon).alias("c")))))
+    one_axis = Window.partitionBy(*keys, "axis")
+    x = stored.where("c is not null").distinct().select(
+        *keys, "axis", "c", F.min("c").over(one_axis).alias("origin"), F.max("c").over(one_axis).alias("last"), F.count("c").over(one_axis).alias("size"),
+        (F.col("c") - F.lag("c").over(one_axis.orderBy("c"))).alias("gap"))
+    steps = F.when(F.col("size") > 1, (F.col("c") - F.col("origin")) / ((F.col("last") - F.col("origin")) / (F.col("size") - 1))).otherwise(0.0)
+    off = F.abs(steps - F.round(steps)) * F.coalesce((F.col("last") - F.col("origin")) / F.nullif(F.col("size") - 1, F.lit(0)), F.lit(0.0))
+    return x.groupBy(*keys, "axis", "origin", "last", "size").agg(F.min("gap").alias("gap"), (F.max(off) <= TOLERANCE).alias("even"))
+
+
+def field_axes(field: DataFrame, keys: Sequence[str] = (), lat: str = "latitude", lon: str = "longitude") -> dict[tuple, tuple[Axis, Axis] | GridError]:
+    """Latitude and longitude axis of each field that ``keys`` tell apart, or why it has no regular grid.
+
+    Two rows for each field reach the driver."""
+    found: dict[tuple, dict[str, Axis | GridError]] = {}
+    for r in axis_table(field, keys, lat, lon).collect():
+        axis = Axis(r.origin, (r.last - r.origin) / (r.size - 1) if r.size > 1 else 0.0, r.size)
+        found.setdefault(tuple(r[k] for k in keys), {})[r.axis] = axis if r.even else GridError(f"{r.axis} axis is not regular")
+    pairs = {k: (x["latitude"], x["longitude"]) for k, x in found.items() if len(x) == 2}
+    return {k: next((a for a in x if isinstance(a, GridError)), x) for k, x in pairs.items()}
 
 
 def source_axes(field: DataFrame, lat: str = "latitude", lon: str = "longitude") -> tuple[Axis, Axis]:
-    """The regular latitude and longitude axes of a field: one small job that
-    collects the distinct coordinates (bounded by the grid, not the data)."""
-    both = (field.select(F.lit(0).alias("axis"), F.col(lat).alias("c"))
-            .unionByName(field.select(F.lit(1).alias("axis"), F.col(lon).alias("c")))
-            .distinct())
-    rows = both.limit(2 * MAX_AXIS_SIZE + 1).collect()
-    if len(rows) > 2 * MAX_AXIS_SIZE:
-        raise GridError("grid axes are larger than supported")
-    lats = [r.c for r in rows if r.axis == 0]
-    lons = [r.c for r in rows if r.axis == 1]
-    return axis_from_coordinates(lats, "latitude"), axis_from_coordinates(lons, "longitude")
+    """The latitude and longitude axes of a field; raises if they are irregular."""
+    axes = field_axes(field, lat=lat, lon=lon).get((), GridError("the field has no coordinates"))
+    if isinstance(axes, GridError):
+        raise axes
+    return axes
 
 
 @dataclass(frozen=True)
@@ -135,11 +144,15 @@ class TargetGrid:
                          (lon - h).alias("lon_lower"), (lon + h).alias("lon_upper"))
 
 
-def default_target(lat_axis: Axis) -> TargetGrid:
-    """Twice the source spacing, as 0.25 degrees becomes 0.5."""
-    if lat_axis.size < 2:
-        raise GridError("cannot infer a target step from a single latitude")
-    return TargetGrid(2 * lat_axis.step)
+def default_target(*lat_axes: Axis) -> TargetGrid:
+    """Twice the source spacing, as 0.25 degrees becomes 0.5; of several axes, the widest whose double tiles the globe."""
+    refused = GridError("cannot infer a target step from a single latitude")
+    for step in sorted({a.step for a in lat_axes if a.size > 1}, reverse=True):
+        try:
+            return TargetGrid(2 * step)
+        except GridError as e:
+            refused = e
+    raise refused
 
 
 def axis_ranks(field: DataFrame, lat_order: str = "descending",

@@ -1,12 +1,12 @@
 """Regridding a field from its regular source grid to a coarser target grid.
 
-Every method except block means is a sparse weighted sum whose weights factor
-by axis. The two per-axis weight tables are generated from the grid
-descriptions alone (about three rows per target coordinate: 1,080 and 2,160
-rows for 0.25 to 0.5 degrees), so their size depends on the grid, never on
-the data, and they are broadcast. Each field row joins them on integer
-indices and the weighted sums are aggregated per (time, target cell) with
-partial aggregation before the single exchange.
+Every method is a sparse weighted sum whose weights factor by axis. The two
+weight tables are generated from the grid descriptions alone (about three rows
+per target coordinate: 1,080 and 2,160 rows for 0.25 to 0.5 degrees), so their
+size depends on the grids, never on the data, and they are broadcast. They
+hold the weights of several methods and source grids at once. Each field row
+joins them on integer indices and the weighted sums are aggregated per (time,
+target cell) with partial aggregation before the single exchange.
 
 Missing values: one NULL or absent contributor makes the target value NULL.
 Absent rows are detected by comparing the contributor count with the stencil
@@ -18,154 +18,165 @@ still emits them and they come out NULL.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gridforce.catalog import DEFAULT_METHOD, check_method
+from gridforce.catalog import DEFAULT_METHOD, check_method, literal_frame
 from gridforce.operators.grid import Axis, GridError, TargetGrid, cell_area_factor, default_target, source_axes
 
 FORCING_COLUMNS = ("year", "variable", "time", "lat", "lon", "value")
 
+BLOCKS = "block_mean_2x2"
+
 _EPS = 1e-9
 
 
-def _sentinels(spark: SparkSession, weights: DataFrame, src: Axis, tgt: Axis) -> DataFrame:
-    """Weight rows (NULL weight) for target coordinates nothing covers."""
-    covered = weights.select("tgt").distinct()
-    missing = tgt.frame(spark).select(F.col("index").alias("tgt"), F.col("coordinate").alias("centre")) \
-        .join(covered, "tgt", "left_anti")
-    near = F.greatest(F.lit(0), F.least(F.lit(src.size - 1), src.index_of(F.col("centre"))))
-    return missing.select(near.alias("src"), "tgt", F.lit(None).cast("double").alias("w"))
+AXIS_SCHEMA = T.StructType([
+    T.StructField("axis", T.IntegerType()),
+    T.StructField("origin", T.DoubleType()),
+    T.StructField("step", T.DoubleType()),
+    T.StructField("size", T.IntegerType()),
+])
 
 
-def _finish(spark: SparkSession, w: DataFrame, src: Axis, tgt: Axis, prefix: str) -> DataFrame:
-    """Add sentinels, stencil sizes and coordinates; rename for one axis."""
-    w = w.unionByName(_sentinels(spark, w, src, tgt))
-    n = w.groupBy("tgt").agg(F.count(F.lit(1)).alias("n"))
-    src_c = F.lit(src.origin) + F.col("src").cast("double") * F.lit(src.step)
-    tgt_c = F.lit(tgt.origin) + F.col("tgt").cast("double") * F.lit(tgt.step)
-    short = prefix[:3]
-    return w.join(n, "tgt").select(
-        F.col("src").alias(f"{short}_src"), src_c.alias(f"src_{prefix}"),
-        F.col("tgt").alias(f"{short}_tgt"), tgt_c.alias(prefix[:3]),
-        F.col("w").alias(f"w_{prefix[:3]}"), F.col("n").alias(f"n_{prefix[:3]}"))
+class SourceGrids:
+    """The grids a field's rows lie on: one for all rows, or one for each (year, variable).
 
+    Equal axes are numbered once, so a weight table holds each of them once however many fields use it.
+    """
 
-def conservative_lat_weights(spark: SparkSession, src: Axis, grid: TargetGrid) -> DataFrame:
+    def __init__(self, grids: tuple[Axis, Axis] | dict[tuple[int, str], tuple[Axis, Axis]]):
+        self.grids = grids if isinstance(grids, dict) else {None: grids}
+        self.lat = list(dict.fromkeys(a for a, _ in self.grids.values()))
+        self.lon = list(dict.fromkeys(b for _, b in self.grids.values()))
+
+    def placed(self, field: DataFrame) -> DataFrame:
+        """Add lat_axis and lon_axis, the numbers of a row's axes, and lat_src and lon_src, its indices on them."""
+        if None in self.grids:
+            (lat, lon), = self.grids.values()
+            return field.withColumns({"lat_axis": F.lit(0), "lat_src": lat.index_of("latitude"), "lon_axis": F.lit(0), "lon_src": lon.index_of("longitude")})
+        kind = {"lat": self.lat, "lon": self.lon}
+        schema = "year int, variable string, " + ", ".join(f"{k}_axis int, {k}_origin double, {k}_step double" for k in kind)
+        rows = [(*key, *(x for axis, known in zip(own, kind.values()) for x in (known.index(axis), axis.origin, axis.step or 1.0)))
+                for key, own in self.grids.items()]
+        where = literal_frame(field.sparkSession, rows, T.StructType.fromDDL(schema))
+        index = lambda k, c: F.round((F.col(c) - F.col(f"{k}_origin")) / F.col(f"{k}_step")).cast("int")
+        return field.join(F.broadcast(where), ["year", "variable"]).withColumns({"lat_src": index("lat", "latitude"), "lon_src": index("lon", "longitude")})
+
+
+def _axes(spark: SparkSession, axes: Sequence[Axis]) -> DataFrame:
+    return literal_frame(spark, [(k, a.origin, a.step, a.size) for k, a in enumerate(axes)], AXIS_SCHEMA)
+
+
+def _nodes(axes: DataFrame) -> DataFrame:
+    """One row for each node of each axis: axis, step, src and its coordinate c."""
+    nodes = axes.withColumn("src", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+    return nodes.select("axis", "step", "src", (F.col("origin") + F.col("src") * F.col("step")).alias("c"))
+
+
+def _finish(axes: DataFrame, w: DataFrame, tgt: Axis, short: str) -> DataFrame:
+    """Add rows without weight for target coordinates that nothing covers, stencil sizes and coordinates."""
+    centre = tgt.coordinate(F.col("tgt"))
+    every = axes.withColumn("tgt", F.explode(F.sequence(F.lit(0), F.lit(tgt.size - 1))))
+    near = F.round((centre - F.col("origin")) / F.when(F.col("size") > 1, F.col("step")).otherwise(1.0)).cast("int")
+    near = F.greatest(F.lit(0), F.least(F.col("size") - 1, near))
+    missing = every.join(w.select("axis", "tgt").distinct(), ["axis", "tgt"], "left_anti").select("axis", near.alias("src"), "tgt", F.lit(None).cast("double").alias("w"))
+    w = w.select("axis", "src", "tgt", "w").unionByName(missing)
+    n = w.groupBy("axis", "tgt").agg(F.count(F.lit(1)).alias("n"))
+    return w.join(n, ["axis", "tgt"]).select(
+        F.col("axis").alias(f"{short}_axis"), F.col("src").alias(f"{short}_src"), centre.alias(short), F.col("w").alias(f"w_{short}"), F.col("n").alias(f"n_{short}"))
+
+
+def conservative_lat_weights(axes: DataFrame, grid: TargetGrid) -> DataFrame:
     """Latitude factor of the overlap of each source cell (edges at midpoints,
     clamped to the poles) with each target row: a difference of sines."""
-    if src.size < 2:
-        raise GridError("conservative regridding needs at least two latitudes")
-    s, t = src.step, grid.step
-    c = F.lit(src.origin) + F.col("id").cast("double") * F.lit(s)
-    lower = F.greatest(c - F.lit(s / 2), F.lit(-90.0))
-    upper = F.least(c + F.lit(s / 2), F.lit(90.0))
-    first = F.greatest(F.lit(0), F.floor((lower + 90.0) / t).cast("int"))
-    last = F.least(F.lit(grid.n_lat - 1), F.floor((upper + 90.0) / t).cast("int"))
-    x = (spark.range(src.size)
-         .select(F.col("id").cast("int").alias("src"), lower.alias("lo"), upper.alias("hi"),
-                 F.explode(F.sequence(first, last)).alias("tgt")))
+    t, half = grid.step, F.col("step") / 2
+    x = _nodes(axes).select("axis", "src", F.greatest(F.col("c") - half, F.lit(-90.0)).alias("lo"), F.least(F.col("c") + half, F.lit(90.0)).alias("hi"))
+    row = lambda edge: F.greatest(F.lit(0), F.least(F.lit(grid.n_lat - 1), F.floor((F.col(edge) + 90.0) / t).cast("int")))
+    x = x.withColumn("tgt", F.explode(F.sequence(row("lo"), row("hi"))))
     t_lo = F.lit(-90.0) + F.col("tgt").cast("double") * F.lit(t)
-    a = F.greatest(F.col("lo"), t_lo)
-    b = F.least(F.col("hi"), t_lo + F.lit(t))
-    w = (x.where(b - a > _EPS * t)
-         .select("src", "tgt", cell_area_factor(a, b).alias("w")))
-    return _finish(spark, w, src, grid.lat_axis(), "latitude")
+    a, b = F.greatest(F.col("lo"), t_lo), F.least(F.col("hi"), t_lo + F.lit(t))
+    return _finish(axes, x.where(b - a > _EPS * t).withColumn("w", cell_area_factor(a, b)), grid.lat_axis(), "lat")
 
 
-def conservative_lon_weights(spark: SparkSession, src: Axis, grid: TargetGrid) -> DataFrame:
+def conservative_lon_weights(axes: DataFrame, grid: TargetGrid) -> DataFrame:
     """Degrees of longitude overlap of each source cell with each target
     column, on the circle: cells straddling 0/360 wrap to the far side."""
-    if src.size < 2:
-        raise GridError("conservative regridding needs at least two longitudes")
-    s, t = src.step, grid.step
-    c = F.lit(src.origin) + F.col("id").cast("double") * F.lit(s)
-    lower, upper = c - F.lit(s / 2), c + F.lit(s / 2)
-    x = (spark.range(src.size)
-         .select(F.col("id").cast("int").alias("src"), lower.alias("lo"), upper.alias("hi"),
-                 F.explode(F.sequence(F.floor(lower / t).cast("int"),
-                                      F.floor(upper / t).cast("int"))).alias("k")))
+    t, half = grid.step, F.col("step") / 2
+    x = _nodes(axes).select("axis", "src", (F.col("c") - half).alias("lo"), (F.col("c") + half).alias("hi"))
+    x = x.withColumn("k", F.explode(F.sequence(F.floor(F.col("lo") / t).cast("int"), F.floor(F.col("hi") / t).cast("int"))))
     k_lo = F.col("k").cast("double") * F.lit(t)
     ov = F.least(F.col("hi"), k_lo + F.lit(t)) - F.greatest(F.col("lo"), k_lo)
-    w = (x.where(ov > _EPS * t)
-         .select("src", F.pmod(F.col("k"), F.lit(grid.n_lon)).alias("tgt"), ov.alias("w"))
-         .groupBy("src", "tgt").agg(F.sum("w").alias("w")))
-    return _finish(spark, w, src, grid.lon_axis(), "longitude")
+    w = x.where(ov > _EPS * t).groupBy("axis", "src", F.pmod(F.col("k"), F.lit(grid.n_lon)).alias("tgt")).agg(F.sum(ov).alias("w"))
+    return _finish(axes, w, grid.lon_axis(), "lon")
 
 
-def interpolation_weights(spark: SparkSession, src: Axis, tgt: Axis, periodic: bool,
-                          prefix: str) -> DataFrame:
+def interpolation_weights(axes: DataFrame, tgt: Axis, periodic: bool, short: str) -> DataFrame:
     """Linear interpolation weights along one axis.
 
     For each target coordinate x, the bracketing nodes x0 <= x < x1 (the last
     interval closed) get (x1 - x)/(x1 - x0) and (x - x0)/(x1 - x0). With
     ``periodic``, coordinates past either end pair the last node with the
-    first shifted by 360 degrees; otherwise they get a NULL weight. Zero
-    weights are dropped.
+    first shifted by 360 degrees; otherwise they have no weight. Zero weights
+    are dropped.
     """
-    if src.size < 2:
-        raise GridError("interpolation needs at least two nodes per axis")
-    n, s = src.size, src.step
-    x = F.lit(tgt.origin) + F.col("id").cast("double") * F.lit(tgt.step)
-    p0 = (x - F.lit(src.origin)) / F.lit(s)
+    every = axes.withColumn("tgt", F.explode(F.sequence(F.lit(0), F.lit(tgt.size - 1))))
+    x, n, last = tgt.coordinate(F.col("tgt")), F.col("size"), F.col("origin") + (F.col("size") - 1) * F.col("step")
+    p0 = (x - F.col("origin")) / F.col("step")
     p = F.when(F.abs(p0 - F.round(p0)) < _EPS, F.round(p0)).otherwise(p0)
-    k = F.least(F.floor(p).cast("int"), F.lit(n - 2))
-    frac = p - k.cast("double")
-    pair = F.array(F.struct(k.alias("src"), (F.lit(1.0) - frac).alias("w")),
-                   F.struct((k + 1).alias("src"), frac.alias("w")))
-    inside = (p >= 0) & (p <= n - 1)
-    if periodic:
-        gap = src.origin + 360.0 - src.last
-        past = F.when(p > n - 1, (x - F.lit(src.last)) / F.lit(gap)) \
-            .otherwise((x - F.lit(src.last - 360.0)) / F.lit(gap))
-        outside = F.array(F.struct(F.lit(n - 1).alias("src"), (F.lit(1.0) - past).alias("w")),
-                          F.struct(F.lit(0).alias("src"), past.alias("w")))
-    else:
-        near = F.greatest(F.lit(0), F.least(F.lit(n - 1), F.round(p).cast("int")))
-        outside = F.array(F.struct(near.alias("src"), F.lit(None).cast("double").alias("w")))
-    w = (spark.range(tgt.size)
-         .select(F.col("id").cast("int").alias("tgt"),
-                 F.inline(F.when(inside, pair).otherwise(outside)))
-         .where(F.col("w").isNull() | (F.abs(F.col("w")) > _EPS)))
-    return _finish(spark, w, src, tgt, prefix)
-
-
-def every_target_cell(field: DataFrame, grid: TargetGrid, keys: Sequence[str]) -> DataFrame:
+    k = F.least(F.floor(p).cast("int"), n - 2)
+    node = lambda src, w: F.struct(src.cast("int").alias("src"), w.alias("w"))
+    pair = F.array(node(k, F.lit(1.0) - (p - k)), node(k + 1, p - k))
+    gap = F.col("origin") + 360.0 - last
+    past = F.when(p > n - 1, x - last).otherwise(x - last + 360.0) / gap
+    around = F.array(node(n - 1, F.lit(1.0) - past), node(F.lit(0), past)) if periodic else F.array().cast("array<struct<src:int,w:double>>")
+    w = every.select("axis", "tgt", F.inline(F.when((p >= 0) & (p <= n - 1), pair).otherwise(around))).where(F.abs(F.col("w")) > _EPS)
+    return _finish(axes, w, tgt, short)
+
+
+def block_weights(axes: DataFrame, tgt: Axis, short: str) -> DataFrame:
+    """Blocks of two ascending nodes, labelled with the target coordinate of the same rank; an odd last node has none."""
+    w = _nodes(axes).join(axes.select("axis", "size"), "axis").where(F.col("src") < F.col("size") - F.col("size") % 2)
+    return _finish(axes, w.select("axis", "src", F.floor(F.col("src") / 2).cast("int").alias("tgt"), F.lit(1.0).alias("w")), tgt, short)
+
+
+def check_sources(method: str, axes: tuple[Axis, Axis], grid: TargetGrid) -> None:
+    """Raise if a source grid can't be regridded with the method."""
+    if min(a.size for a in axes) < 2:
+        raise GridError("regridding needs at least two latitudes and two longitudes")
+    blocks = tuple(a.size // 2 for a in axes)
+    if method == BLOCKS and blocks != (grid.n_lat, grid.n_lon):
+        raise GridError(f"2x2 blocks form a {blocks[0]}x{blocks[1]} grid, the target is {grid.shape}")
+
+
+def weight_tables(spark: SparkSession, methods: Sequence[str], sources: SourceGrids, grid: TargetGrid) -> tuple[DataFrame, DataFrame]:
+    """Latitude and longitude weights of all methods and source axes, stacked."""
+    lat, lon = _axes(spark, sources.lat), _axes(spark, sources.lon)
+
+    def of(method: str) -> tuple[DataFrame, DataFrame]:
+        if method == "conservative":
+            return conservative_lat_weights(lat, grid), conservative_lon_weights(lon, grid)
+        if method == BLOCKS:
+            return block_weights(lat, grid.lat_axis(), "lat"), block_weights(lon, grid.lon_axis(), "lon")
+        return (interpolation_weights(lat, grid.lat_axis(), False, "lat"),
+                interpolation_weights(lon, grid.lon_axis(), method == "bilinear", "lon"))
+
+    tables = [[w.withColumn("method", F.lit(m)) for w in of(m)] for m in methods]
+    lat_w, lon_w = (reduce(DataFrame.unionByName, ws) for ws in zip(*tables, strict=True))
+    return lat_w, lon_w
+
+
+def every_target_cell(field: DataFrame, grid: TargetGrid, keys: Sequence[str], methods: Sequence[str]) -> DataFrame:
     """Keys of the field with each target cell: they join the sums as rows
     without a value, so that cells whose sources are all absent aren't lost."""
     rows = field.select(*keys).distinct() \
+        .withColumn("method", F.explode(F.array(*map(F.lit, methods)))) \
         .withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(grid.n_lat - 1)))) \
         .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(grid.n_lon - 1))))
-    return rows.select(*keys, grid.lat_centre(F.col("_j")).alias("lat"), grid.lon_centre(F.col("_i")).alias("lon"))
-
-
-def apply_weights(field: DataFrame, lat_axis: Axis, lon_axis: Axis,
-                  lat_w: DataFrame, lon_w: DataFrame, keys: Sequence[str],
-                  grid: TargetGrid) -> DataFrame:
-    """sum(w * v) / sum(w) per (keys, target cell), NULL unless every one of
-    the stencil's contributors is present, non-NULL and has a weight. Cells
-    without any contributor have a row as well."""
-    f = field.select(*keys, lat_axis.index_of("latitude").alias("lat_src"),
-                     lon_axis.index_of("longitude").alias("lon_src"),
-                     F.col("value").cast("double").alias("v"))
-    x = (f.join(F.broadcast(lat_w.select("lat_src", "lat", "w_lat", "n_lat")), "lat_src")
-         .join(F.broadcast(lon_w.select("lon_src", "lon", "w_lon", "n_lon")), "lon_src"))
-    w = F.col("w_lat") * F.col("w_lon")
-    x = x.select(*keys, "lat", "lon", "v", "w_lat", "w_lon", "n_lat", "n_lon", F.lit(1).alias("_row"))
-    x = x.unionByName(every_target_cell(field, grid, keys), allowMissingColumns=True)
-    g = x.groupBy(*keys, "lat", "lon").agg(
-        F.count("_row").alias("_n"),
-        F.count("v").alias("_nv"),
-        F.count(w).alias("_nw"),
-        F.sum(w * F.col("v")).alias("_swv"),
-        F.sum(w).alias("_sw"),
-        F.max(F.col("n_lat") * F.col("n_lon")).alias("_expected"),
-    )
-    complete = (F.col("_n") == F.col("_expected")) & (F.col("_nv") == F.col("_n")) \
-        & (F.col("_nw") == F.col("_n")) & (F.col("_sw") != 0)
-    value = F.when(complete, F.col("_swv") / F.col("_sw")).cast("float")
-    return g.select(*keys, "lat", "lon", value.alias("value"))
+    return rows.select(*keys, "method", grid.lat_centre(F.col("_j")).alias("lat"), grid.lon_centre(F.col("_i")).alias("lon"))
 
 
 def field_keys(field: DataFrame) -> list[str]:
@@ -173,61 +184,57 @@ def field_keys(field: DataFrame) -> list[str]:
     return [c for c in field.columns if c not in ("latitude", "longitude", "value")]
 
 
-def block_mean(field: DataFrame, lat_axis: Axis, lon_axis: Axis, grid: TargetGrid,
-               keys: Sequence[str]) -> DataFrame:
-    """Mean of non-NULL values in 2 x 2 blocks of ascending node ranks; an odd
-    last row or column is dropped. Block (J, I) is labelled with target cell
-    (J, I), which requires the block counts to equal the target shape."""
-    nj, ni = lat_axis.size // 2, lon_axis.size // 2
-    if (nj, ni) != (grid.n_lat, grid.n_lon):
-        raise GridError(f"2x2 blocks form a {nj}x{ni} grid, the target is {grid.shape}")
-    j, i = lat_axis.index_of("latitude"), lon_axis.index_of("longitude")
-    f = (field.select(*keys, j.alias("j"), i.alias("i"), "value")
-         .where((F.col("j") < 2 * nj) & (F.col("i") < 2 * ni)))
-    f = f.select(*keys, grid.lat_centre((F.col("j") / 2).cast("int")).alias("lat"),
-                 grid.lon_centre((F.col("i") / 2).cast("int")).alias("lon"), F.col("value").cast("double").alias("v"))
-    f = f.unionByName(every_target_cell(field, grid, keys), allowMissingColumns=True)
-    return f.groupBy(*keys, "lat", "lon").agg(F.avg("v").cast("float").alias("value"))
-
-
-def axis_weights(spark: SparkSession, method: str, lat_axis: Axis, lon_axis: Axis,
-                 grid: TargetGrid) -> tuple[DataFrame, DataFrame]:
-    """The two per-axis weight tables of a weighted method."""
-    if method == "conservative":
-        return (conservative_lat_weights(spark, lat_axis, grid),
-                conservative_lon_weights(spark, lon_axis, grid))
-    if method in ("bilinear", "linear"):
-        return (interpolation_weights(spark, lat_axis, grid.lat_axis(), False, "latitude"),
-                interpolation_weights(spark, lon_axis, grid.lon_axis(), method == "bilinear",
-                                      "longitude"))
-    raise ValueError(f"method {method!r} has no weight tables")
+def regrid_methods(field: DataFrame, methods: Sequence[str], grid: TargetGrid, sources: SourceGrids) -> DataFrame:
+    """Regrid a field (keys..., latitude, longitude, value) with all ``methods`` at once.
+
+    One scan of the field and one exchange of partial sums serve every method and every source grid. A
+    value is sum(w * v) / sum(w), NULL unless every contributor is present, not NULL and has a weight;
+    block means leave out NULL and absent nodes instead. Cells without any contributor have a row as
+    well. Returns the field's keys, method, lat, lon and value.
+    """
+    for method in methods:
+        for axes in sources.grids.values():
+            check_sources(method, axes, grid)
+    keys = field_keys(field)
+    lat_w, lon_w = weight_tables(field.sparkSession, methods, sources, grid)
+    f = sources.placed(field).select(*keys, "lat_axis", "lat_src", "lon_axis", "lon_src", F.col("value").cast("double").alias("v"))
+    x = f.join(F.broadcast(lat_w), ["lat_axis", "lat_src"]).join(F.broadcast(lon_w), ["method", "lon_axis", "lon_src"])
+    w = F.col("w_lat") * F.col("w_lon")
+    x = x.select(*keys, "method", "lat", "lon", "v", "w_lat", "w_lon", "n_lat", "n_lon", F.lit(1).alias("_row"))
+    x = x.unionByName(every_target_cell(field, grid, keys, methods), allowMissingColumns=True)
+    g = x.groupBy(*keys, "method", "lat", "lon").agg(
+        F.count("_row").alias("_n"),
+        F.count(w * F.col("v")).alias("_used"),
+        F.sum(w * F.col("v")).alias("_swv"),
+        F.sum(F.when(F.col("v").isNotNull(), w)).alias("_sw"),
+        F.max(F.col("n_lat") * F.col("n_lon")).alias("_expected"),
+    )
+    complete = (F.col("_n") == F.col("_expected")) & (F.col("_used") == F.col("_n"))
+    value = F.when(((F.col("method") == BLOCKS) | complete) & (F.col("_sw") != 0), F.col("_swv") / F.col("_sw")).cast("float")
+    return g.select(*keys, "method", "lat", "lon", value.alias("value"))
 
 
 def regrid(field: DataFrame, method: str = DEFAULT_METHOD, grid: TargetGrid | None = None,
-           axes: tuple[Axis, Axis] | None = None) -> DataFrame:
+           axes: tuple[Axis, Axis] | dict[tuple[int, str], tuple[Axis, Axis]] | None = None) -> DataFrame:
     """Regrid a cell field (keys..., latitude, longitude, value) to ``grid``.
 
     ``method`` is one of conservative, bilinear, linear or block_mean_2x2.
-    Unknown methods raise; no method silently replaces another. Output columns
-    are the field's keys, then lat, lon, value.
+    Unknown methods raise; no method silently replaces another. ``axes`` may
+    give each (year, variable) a grid of its own; rows of others are left out.
+    Output columns are the field's keys, then lat, lon, value.
     """
     if method != "linear":
         method = check_method(method)
-    spark = field.sparkSession
-    lat_axis, lon_axis = axes or source_axes(field)
-    grid = grid or default_target(lat_axis)
-    keys = field_keys(field)
-    if method == "block_mean_2x2":
-        return block_mean(field, lat_axis, lon_axis, grid, keys)
-    lat_w, lon_w = axis_weights(spark, method, lat_axis, lon_axis, grid)
-    return apply_weights(field, lat_axis, lon_axis, lat_w, lon_w, keys, grid)
+    sources = SourceGrids(axes or source_axes(field))
+    grid = grid or default_target(*sources.lat)
+    return regrid_methods(field, [method], grid, sources).drop("method")
 
 
 def node_weights(nodes: DataFrame, lat_axis: Axis, lon_axis: Axis, grid: TargetGrid) -> DataFrame:
     """Conservative weights per (source node, target cell) for the distinct
     nodes of a field: src_lat, src_lon, lat, lon, w_lat, w_lon, weight."""
     spark = nodes.sparkSession
-    lat_w, lon_w = axis_weights(spark, "conservative", lat_axis, lon_axis, grid)
+    lat_w, lon_w = weight_tables(spark, ["conservative"], SourceGrids((lat_axis, lon_axis)), grid)
     n = nodes.select(lat_axis.index_of("latitude").alias("lat_src"),
                      lon_axis.index_of("longitude").alias("lon_src"),
                      F.col("latitude").alias("src_lat"), F.col("longitude").alias("src_lon"))
