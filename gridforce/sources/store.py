@@ -3,16 +3,19 @@
 A store is a folder with three Parquet tables:
 
 ``canonical/`` and ``forcing/``
-    cell rows partitioned by ``year`` and ``variable`` - one partition per
-    unit of work, replaced alone by dynamic partition overwrite;
+    cell rows. Every publish writes to a new folder ``version=<n>``, below it
+    partitioned by ``year`` and ``variable`` - one partition per unit of work;
 ``manifest/``
-    an append-only log of write attempts with units, row counts and
-    attributes. An output is *published* when its latest committed attempt
-    exists; a log of earlier runs (``output_log``) can be attached as history.
-
-Publishing is guarded: an existing output is refused unless ``overwrite``;
-data is written first and the manifest row last, so a failed write publishes
-nothing. One writer per store is assumed.
+    an append-only log of write attempts with units, row counts, attributes
+    and the version that holds the rows. An output is *published* when its
+    latest committed attempt exists; a log of earlier runs (``output_log``)
+    can be attached as history.
+
+Publishing is guarded: an existing output is refused unless ``overwrite``.
+Written data is never touched again. The manifest row, appended last, is what
+makes readers turn to the new version, so a write that stops at any point
+leaves the old rows in place. Versions that no manifest row needs any more can
+be deleted by the store's owner. One writer per store is assumed.
 """
 
 from __future__ import annotations
@@ -21,9 +24,10 @@ import time
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,9 +67,13 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType()),
     T.StructField("dims", T.ArrayType(T.StringType())),
     T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("version", T.LongType()),
     T.StructField("written_at", T.TimestampNTZType()),
 ])
 
+# Most stretches of time that one output is written in: a day each.
+MOST_STRETCHES = 366
+
 
 class OutputExists(RuntimeError):
     """Raised when an output is already published and overwrite is off."""
@@ -138,7 +146,7 @@ class Store:
             F.lit(None).cast("string").alias("source_units"), "method",
             F.lit(None).cast("string").alias("note"), F.col("n_rows").cast("long"),
             F.lit(None).cast("array<string>").alias("dims"),
-            F.lit(None).cast("map<string,string>").alias("attrs"),
+            F.lit(None).cast("map<string,string>").alias("attrs"), F.lit(None).cast("long").alias("version"),
             F.col("written_at").cast("timestamp_ntz"))
         return h.unionByName(m)
 
@@ -157,16 +165,26 @@ class Store:
     def read(self, stage: str, pairs: Iterable[tuple[int, str]] | None = None) -> DataFrame:
         """Cell rows of a stage, pruned to the given (year, variable) partitions.
 
-        Only partitions that the manifest records as committed with rows are
-        read: files of a write that stopped before its manifest row, or that
-        an output without rows has replaced, don't count.
+        Only the versions that the manifest names are read: files of a write
+        that stopped before its manifest row, or that another has replaced,
+        don't count.
         """
         schema = CANONICAL_SCHEMA if stage == "stage1" else FORCING_SCHEMA
-        live = {(r.year, r.variable) for r in published_outputs(self.manifest())
-                .where((F.col("stage") == stage) & (F.col("n_rows") > 0)).select("year", "variable").collect()}
-        if pairs is not None:
-            live &= {(int(y), v) for y, v in pairs}
-        return self._read(self.path(stage), schema).select(*schema.names).where(pair_filter(live))
+        live = published_outputs(self.manifest()).where((F.col("stage") == stage) & (F.col("n_rows") > 0))
+        wanted = None if pairs is None else {(int(y), v) for y, v in pairs}
+        of: dict[int, list[tuple[int, str]]] = {}
+        for r in live.select("version", "year", "variable").collect():
+            if wanted is None or (r.year, r.variable) in wanted:
+                of.setdefault(r.version, []).append((r.year, r.variable))
+        if not of:
+            return literal_frame(self.spark, [], schema)
+        rows = (self.spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.LongType())]))
+                .option("basePath", self.path(stage)).parquet(*(self._version(stage, v) for v in sorted(of))))
+        held = reduce(lambda a, b: a | b, ((F.col("version") == v) & pair_filter(own) for v, own in sorted(of.items())))
+        return rows.where(held).select(*schema.names)
+
+    def _version(self, stage: str, version: int) -> str:
+        return f"{self.path(stage)}/version={version}"
 
     def scan(self, stage: str, year: int, variable: str) -> DataFrame:
         """One published variable-year; raises when it was never published or
@@ -179,16 +197,13 @@ class Store:
         return df
 
     def publish(self, stage: str, data: DataFrame, entries: list[Entry], overwrite: bool = False,
-                sort_by: list | None = None, published: dict | None = None,
-                counts: dict[tuple[int, str], int] | None = None) -> list[dict]:
-        """Write the partitions of ``entries`` from ``data`` and record them.
+                sort_by: list | None = None, published: dict | None = None) -> list[dict]:
+        """Write the rows of ``entries`` from ``data`` as a new version and record them.
 
         Refuses (raising ``OutputExists``, writing nothing) when any entry is
-        already published and ``overwrite`` is false. Only the partitions in
-        ``data`` are replaced; the manifest rows are appended after the data.
-        Row counts per partition are observed during the write unless the
-        caller already knows them (``counts``); ``published`` may pass the
-        current published keys to save a manifest read.
+        already published and ``overwrite`` is false. Other outputs keep the
+        version they have. Row counts are those of the written files.
+        ``published`` may pass the current published keys to save a manifest read.
         """
         keys = [(e.year, e.variable) for e in entries]
         if not keys:
@@ -197,38 +212,42 @@ class Store:
         existing = set(known) & set(keys)
         if existing and not overwrite:
             raise OutputExists(f"{stage} output exists for {sorted(existing)}; use overwrite")
-        # Each task writes one stretch of time, so the files of an output follow each other in time.
-        out = data.where(pair_filter(keys)).repartitionByRange("year", "variable", "time")
-        obs = None
-        if counts is None:
-            obs = Observation(f"publish_{stage}_{_new_write_id()}")
-            out = out.observe(obs, *[
-                F.count(F.when((F.col("year") == y) & (F.col("variable") == v), 1)).alias(f"n{k}")
-                for k, (y, v) in enumerate(keys)])
+        base = _new_write_id()
+        path = self._version(stage, base)
         order = ["year", "variable"] + list(sort_by or ["time"])
-        (out.sortWithinPartitions(*order)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "variable").parquet(self.path(stage)))
-        if obs is not None:
-            got = obs.get
-            counts = {k: int(got[f"n{i}"]) for i, k in enumerate(keys)}
-        rows = []
-        base, now = _new_write_id(), _now()
-        for k, e in enumerate(entries):
-            rows.append(dict(write_id=base + k, stage=stage, year=e.year, variable=e.variable,
-                             status="committed", id=e.id, units=e.units,
-                             source_units=e.source_units, method=e.method, note=e.note,
-                             n_rows=int(counts.get((e.year, e.variable), 0)), dims=e.dims,
-                             attrs=e.attrs, written_at=now))
+        (self._stretches(data.where(pair_filter(keys)), keys).sortWithinPartitions(*order)
+         .write.partitionBy("year", "variable").parquet(path))
+        schema = CANONICAL_SCHEMA if stage == "stage1" else FORCING_SCHEMA
+        # Counting by partition columns reads the files' footers only.
+        written = self._read(path, schema).groupBy("year", "variable").count().collect()
+        counts = {(r.year, r.variable): r["count"] for r in written}
+        now = _now()
+        rows = [dict(write_id=base + k, stage=stage, year=e.year, variable=e.variable, status="committed", id=e.id, units=e.units,
+                     source_units=e.source_units, method=e.method, note=e.note, n_rows=counts.get((e.year, e.variable), 0), dims=e.dims,
+                     attrs=e.attrs, version=base, written_at=now)
+                for k, e in enumerate(entries)]
         self._append(rows)
         return rows
 
+    def _stretches(self, data: DataFrame, keys: list[tuple[int, str]]) -> DataFrame:
+        """Partition rows so that each task writes one stretch of time of one output.
+
+        The stretches follow from the year alone, so the rows aren't computed twice to find their ranges.
+        """
+        years, names = sorted({y for y, _ in keys}), sorted({v for _, v in keys})
+        outputs = len(years) * len(names)
+        each = max(1, min(MOST_STRETCHES, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // outputs))
+        day = F.when(F.year("time") == F.col("year"), F.dayofyear("time") - 1).otherwise(MOST_STRETCHES - 1)
+        output = (F.array_position(F.array(*map(F.lit, years)), F.col("year")) - 1) * len(names) + F.array_position(F.array(*map(F.lit, names)), F.col("variable")) - 1
+        stretch = F.floor(F.coalesce(day, F.lit(0)) * each / MOST_STRETCHES)
+        return data.repartitionById(outputs * each, (output * each + stretch).cast("int"))
+
     def record_failures(self, stage: str, failures: list[tuple[int, str, str]]) -> None:
         """Log failed attempts (year, variable, reason); they publish nothing."""
         base, now = _new_write_id(), _now()
         self._append([dict(write_id=base + k, stage=stage, year=y, variable=v, status="failed",
                            id=None, units=None, source_units=None, method=None, note=reason,
-                           n_rows=0, dims=None, attrs=None, written_at=now)
+                           n_rows=0, dims=None, attrs=None, version=None, written_at=now)
                       for k, (y, v, reason) in enumerate(failures)])
 
     def _append(self, rows: list[dict]) -> None:
@@ -238,7 +257,7 @@ class Store:
              .coalesce(1).write.mode("append").parquet(self.manifest_path))
 
     def partitions(self) -> DataFrame:
-        """(stage, year, variable, n_rows) of every partition on disk."""
+        """(stage, year, variable, n_rows) of every published partition."""
         parts = []
         for stage in STAGES:
             parts.append(self.read(stage).groupBy("year", "variable").count()
@@ -265,7 +284,7 @@ def published_outputs(attempts: DataFrame) -> DataFrame:
     committed = F.col("status") == "committed"
     x = attempts.withColumn("attempts", F.count(F.lit(1)).over(w)) \
         .withColumn("_latest", F.max(F.when(committed, F.col("write_id"))).over(w))
-    extra = [c for c in ("id", "source_units", "note", "dims", "attrs") if c in attempts.columns]
+    extra = [c for c in ("id", "source_units", "note", "dims", "attrs", "version") if c in attempts.columns]
     return (x.where(committed & (F.col("write_id") == F.col("_latest")))
             .select("stage", "year", "variable", "write_id", "units", "n_rows", "method",
                     F.col("written_at").cast("timestamp_ntz").alias("written_at"), "attempts", *extra))
