@@ -56,7 +56,7 @@ class SourceGrids:
     def placed(self, field: DataFrame) -> DataFrame:
         """Add lat_axis and lon_axis, the numbers of a row's axes, and lat_src and lon_src, its indices on them."""
         if None in self.grids:
-            (lat, lon), = self.grids.values()
+            lat, lon = self.grids[None]
             return field.withColumns({"lat_axis": F.lit(0), "lat_src": lat.index_of("latitude"), "lon_axis": F.lit(0), "lon_src": lon.index_of("longitude")})
         kind = {"lat": self.lat, "lon": self.lon}
         schema = "year int, variable string, " + ", ".join(f"{k}_axis int, {k}_origin double, {k}_step double" for k in kind)

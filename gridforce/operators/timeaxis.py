@@ -45,24 +45,28 @@ def _step_summary(gaps: DataFrame, key: str) -> DataFrame:
     )
 
 
-def infer_timestep(gaps: DataFrame, key: str = "short_name", check: bool = True) -> DataFrame:
-    """One row per (year, key): n_steps and dt (3600 for fewer than two steps,
-    otherwise the single gap). With ``check``, raises when a key has several
-    distinct gaps - an eager action over the small summary."""
-    s = _step_summary(gaps, key)
-    out = s.select(
+def timesteps(gaps: DataFrame, key: str = "short_name") -> DataFrame:
+    """One row per (year, key): n_steps, dt (3600 for fewer than two steps,
+    otherwise the smallest gap) and whether all gaps are equal."""
+    return _step_summary(gaps, key).select(
         "year", key, "n_steps",
         F.when(F.col("n_steps") < 2, F.lit(float(HOURLY)))
         .otherwise(F.col("min_gap").cast("double")).alias("dt"),
-        (F.col("min_gap") != F.col("max_gap")).alias("_irregular"),
+        F.coalesce(F.col("min_gap") == F.col("max_gap"), F.lit(True)).alias("regular"),
     )
+
+
+def infer_timestep(gaps: DataFrame, key: str = "short_name", check: bool = True) -> DataFrame:
+    """`timesteps` without ``regular``. With ``check``, raises when a key has
+    several distinct gaps - an eager action over the small summary."""
+    out = timesteps(gaps, key)
     if check:
-        irregular = out.where("_irregular").select("year", key, "n_steps")
+        irregular = out.where("not regular").select("year", key, "n_steps")
         bad = irregular.limit(20).collect()
         if bad:
             raise IrregularTimeStep(
                 f"irregular time steps for {irregular.count()} keys, among them {[tuple(r) for r in bad]}")
-    return out.drop("_irregular")
+    return out.drop("regular")
 
 
 GATE_RULES = ("too_few_steps", "no_closing_step", "irregular_step", "repeated_step")

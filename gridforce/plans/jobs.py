@@ -24,7 +24,7 @@ from gridforce.operators.audit import audit, verdict
 from gridforce.operators import boundary
 from gridforce.operators import derive
 from gridforce.operators.grid import TargetGrid, axis_ranks as grid_axis_ranks, default_target, source_axes
-from gridforce.operators.regrid import conservation_check, node_weights, regrid
+from gridforce.operators.regrid import SourceGrids, conservation_check, node_weights, regrid, regrid_methods
 from gridforce.operators.timeaxis import infer_timestep as infer_step, step_counts
 from gridforce.operators.timeaxis import time_axis_gate as axis_gate, time_gaps as gaps_of
 from gridforce.operators.units import field_timesteps, to_forcing_units
@@ -291,18 +291,22 @@ def regrid_block_mean(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
 
 
 def regrid_by_method(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, variable: str = "Tair",
-                     request_id: int | None = None, method: str | None = None) -> DataFrame:
-    """Regrid with the method a request names (by default the earliest
-    request that passes validation); unknown names raise."""
-    if method is None:
-        reqs = read_table(spark, root, "backfill_requests")
-        pick = bf.valid_requests(reqs)
-        if request_id is not None:
-            pick = reqs.where(F.col("request_id") == request_id)
-        row = pick.orderBy("submitted_at", "request_id").select("method").first()
-        method = row.method if row else None
-    name = catalog.check_method(method)
-    return _regridded(spark, root, year, variable, name, None).withColumn("method", F.lit(name))
+                     method: str | None = None, store: Store | None = None) -> DataFrame:
+    """The field regridded with every method that requests name, in one scan, or with ``method`` alone.
+
+    A request that names an unknown method adds no rows; it is recorded as a failed attempt in the store.
+    An unknown ``method`` raises."""
+    if method is not None:
+        methods = [catalog.check_method(method)]
+    else:
+        methods, rejected = bf.requested_methods(_requests(spark, root))
+        (store or _new_store(spark, root)).record_failures(
+            "final", [(year, variable, f"request {k}: unknown regrid method {name!r}") for k, name in rejected])
+    fld = _fields(spark, root, year, [variable])
+    axes, grid = _grid(fld, None)
+    out = regrid_methods(fld, methods, grid, SourceGrids(axes)) if methods else \
+        regrid(fld, grid=grid, axes=axes).withColumn("method", F.lit("")).limit(0)
+    return out.select("year", "variable", "time", "lat", "lon", "value", "method")
 
 
 def regrid_conservation_check(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
@@ -397,12 +401,13 @@ def _prepared(spark, root, years, targets=catalog.TARGET_NAMES, lat_order="desce
 
 
 def prepare_year_target(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, target: str = "Qair",
-                        overwrite: bool = False) -> DataFrame:
-    """Publishes one canonical target; raises when it cannot be prepared."""
+                        overwrite: bool = False, store: Store | None = None) -> DataFrame:
+    """Publishes one canonical target in ``store`` (by default a new one);
+    raises when it cannot be prepared, or exists there and isn't to be replaced."""
     name = catalog.resolve_target_name(target_name=target) if target in catalog.TARGET_NAMES \
         else catalog.resolve_target_name(parameter_name=target)
     values, files = _tables(spark, root)
-    store = _new_store(spark, root)
+    store = store or _new_store(spark, root)
     rep = prepare(spark, values, files, store, [year], [name], overwrite=overwrite)
     if rep.failures:
         raise RuntimeError(f"prepare {name} {year} failed: {rep.failures[0][2]}")
@@ -440,25 +445,46 @@ def canonical_metadata(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
 
 
 def _converted(spark, root, year, variables=catalog.TARGET_NAMES, method=catalog.DEFAULT_METHOD,
-               stop=True):
-    store, _ = _prepared(spark, root, [year], variables)
-    crep = convert(spark, store, [(year, v) for v in variables], method=method, stop_at_first_failure=stop)
+               stop=True, overwrite=False, store=None):
+    """Convert a year's variables, after preparing those that the store lacks."""
+    store = store or _new_store(spark, root)
+    absent = [v for v in variables if (year, v) not in store.published_keys("stage1")]
+    if absent:
+        _prepared(spark, root, [year], absent, store=store)
+    crep = convert(spark, store, [(year, v) for v in variables], method=method, overwrite=overwrite, stop_at_first_failure=stop)
     return store, crep
 
 
 def convert_year_variable(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, variable: str = "Tair",
-                          method: str = catalog.DEFAULT_METHOD, overwrite: bool = False) -> DataFrame:
+                          method: str = catalog.DEFAULT_METHOD, overwrite: bool = False, store: Store | None = None) -> DataFrame:
+    """Publishes one forcing variable-year in ``store`` (by default a new one); raises when it
+    cannot be converted, or exists there and isn't to be replaced."""
     name = catalog.target(variable).name
     catalog.check_method(method)
-    store, crep = _converted(spark, root, year, [name], method)
+    store, crep = _converted(spark, root, year, [name], method, overwrite=overwrite, store=store)
     if crep.failures:
         raise RuntimeError(f"convert {name} {year} failed: {crep.failures[0][2]}")
     return store.read("final", crep.published)
 
 
 def convert_year(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
-                 method: str = catalog.DEFAULT_METHOD) -> DataFrame:
-    store, crep = _converted(spark, root, year, catalog.TARGET_NAMES, method)
+                 method: str = catalog.DEFAULT_METHOD, store: Store | None = None) -> DataFrame:
+    """Publishes the variables of a year in order, up to the first that fails."""
+    store, crep = _converted(spark, root, year, catalog.TARGET_NAMES, method, store=store)
+    return store.read("final", crep.published)
+
+
+def archive_forcing(spark: SparkSession, root: str, step: float | None = None, store: Store | None = None) -> DataFrame:
+    """Forcing output of every year and target of the archive, each field on its own grid.
+
+    What cannot be prepared or converted is recorded with its reason as a failed attempt in the store
+    and changes nothing for the others. ``step`` is the spacing of the target grid in degrees, by default
+    twice the widest source spacing."""
+    values, files = _tables(spark, root)
+    store = store or _new_store(spark, root)
+    years = [r.year for r in archive.archive_catalog(files).select("year").distinct().collect()]
+    rep = prepare(spark, values, files, store, years)
+    crep = convert(spark, store, rep.published, grid_step=step)
     return store.read("final", crep.published)
 
 
@@ -497,7 +523,8 @@ def prepare_and_convert_year_variable(spark: SparkSession, root: str, year: int
         crep = convert(spark, store, [(year, name)], method=method, overwrite=overwrite)
         if crep.failures:
             raise RuntimeError(f"convert {name} {year} failed: {crep.failures[0][2]}")
-    return store.read("final", [(year, name)])
+    # Output that only the log of earlier runs knows has no rows here.
+    return store.scan("final", year, name)
 
 
 def guarded_publish(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, variable: str = "Tair",

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from gridforce.plans import backfill as bf
 from gridforce.plans.jobs import _tables
 from gridforce.session import new_folder, read_table
 from gridforce.sources.store import Entry, Store
+from tests import archive
 
 REQ = ("request_id long, submitted_at timestamp_ntz, years string, variables string, method string, "
        "overwrite boolean, dry_run boolean, lat_order string")
@@ -57,3 +61,37 @@ def test_an_output_without_rows_replaces_the_old_one(spark, tmp_path):
     assert store.read("stage1").count() == 1
     store.publish("stage1", rows.limit(0), [entry], overwrite=True)
     assert store.read("stage1").count() == 0
+
+
+def test_only_no_text_at_all_means_every_target(spark):
+    df = spark.createDataFrame([(1, T0, "2020", "", None, False, False, None), (2, T0, "2020", "  ", None, False, False, None),
+                                (3, T0, "  ", None, None, False, False, None)], REQ)
+    assert {r.request_id: r.reason for r in bf.validate_requests(df).collect()} == {1: None, 2: "bad_variable", 3: "bad_years"}
+    assert bf.work_set(df).groupBy("request_id").count().collect() == [(1, 10)]
+
+
+def test_a_field_on_an_uneven_grid_fails_alone_in_a_backfill(spark):
+    folder = archive.build(spark, ("t2m", "sp", "tcc"))
+    values, files = _tables(spark, folder)
+    # Surface pressure gets the latitudes -90, 0 and 60, which aren't even.
+    moved = F.when((F.col("file_id").isin(102, 103)) & (F.col("latitude") == 90), 60.0).otherwise(F.col("latitude"))
+    requests = spark.createDataFrame([(1, T0, "2001", "Tair,PSurf,CCover", None, False, False, None)], REQ)
+    store = Store(spark, new_folder(spark, "store"))
+    rep = bf.backfill(spark, values.withColumn("latitude", moved), files, requests, store)
+    assert {r[2]: r[4] for r in rep.rows} == {"Tair": "done", "PSurf": "failed", "CCover": "done"}
+    failed = store.manifest().where("status = 'failed'").collect()
+    assert [(r.stage, r.variable, r.note) for r in failed] == [("final", "PSurf", "latitude axis is not regular")]
+
+
+def test_a_write_that_stops_leaves_the_old_output(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    row = "select 2020 year, 'Tair' variable, timestamp_ntz'2020-01-01' time, {} latitude, 2.0D longitude, 3.0F value"
+    entry = Entry(year=2020, variable="Tair", id="x", units="K")
+    store.publish("stage1", spark.sql(row.format("1.0D")), [entry])
+    with pytest.raises(Exception, match="stopped"):
+        store.publish("stage1", spark.sql(row.format("cast(raise_error('stopped') as double)")), [entry], overwrite=True)
+    # The rows of a write that ended before its manifest row was written.
+    spark.sql(row.format("7.0D")).write.partitionBy("year", "variable").parquet(f"{store.path('stage1')}/version=5")
+    assert [r.latitude for r in store.read("stage1").collect()] == [1.0]
+    store.publish("stage1", spark.sql(row.format("4.0D")), [entry], overwrite=True)
+    assert [r.latitude for r in store.read("stage1").collect()] == [4.0]
