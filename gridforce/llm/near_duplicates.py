@@ -16,7 +16,9 @@ three steps that never list the pairs of a large group:
    usual signature, which finds the original among its variants;
 3. in buckets that still do, with each member of another component at a signature distance that
    linked texts can have. Very full buckets are first split by keys from the second half of the
-   signature.
+   signature. The variants of one original are often nearly similar to each other, which a short
+   signature can't tell from similar. The members of these buckets get a much longer sketch, so
+   that few pairs remain to be confirmed.
 
 Every candidate is confirmed on the full shingle sets before it counts.
 """
@@ -40,6 +42,8 @@ HALF = CHUNKS * CHUNK_SLOTS
 SLOTS = 2 * HALF
 #: Differing slots of SLOTS that a pair may have: at a similarity of 0.75 more occur once in 100,000.
 FARTHEST = 26
+#: Slots of a sketch, and how many of them a pair may differ in: again, more occur once in 100,000.
+SKETCH_SLOTS, FARTHEST_SKETCH = 1024, 314
 #: Members from which a bucket is first searched from its centre.
 MANY_MEMBERS = 50
 #: Members of a bucket that are compared directly; fuller ones are split first.
@@ -48,6 +52,7 @@ SIMILAR_PERCENT = 75
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 1 << 63, SLOTS, dtype=np.uint64) | np.uint64(1)
+_SKETCH_FACTORS = _rng.integers(1, 1 << 63, SKETCH_SLOTS, dtype=np.uint64) | np.uint64(1)
 _KEY_FACTORS = _rng.integers(1, 1 << 63, CHUNK_SLOTS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -79,6 +84,17 @@ def signatures(docs: DataFrame) -> DataFrame:
         _signatures, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An 8-bit min-hash for each of SKETCH_SLOTS permutations; every text has words."""
+    for batch in batches:
+        for piece in pieces(batch.column(1)):
+            values, bounds = shingle_sets(Words(piece))
+            sketch = np.empty((len(piece), SKETCH_SLOTS), dtype=np.uint8)
+            for k, factor in enumerate(_SKETCH_FACTORS):
+                sketch[:, k] = mix(np.minimum.reduceat(values * factor, bounds[:-1])).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first_row, len(piece)), pa.array([row.tobytes() for row in sketch], pa.binary())], ["id", "sketch"])
+
+
 def _slots(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, SLOTS)
 
@@ -140,11 +156,13 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All near pairs of each bucket whose members belong to different components."""
     for table in _whole_buckets(batches):
         ids, groups, slots = table["id"].to_numpy(), table["component"].to_numpy(), _slots(table["signature"])
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH_SLOTS)
         buckets = table["bucket"].to_numpy()
         at, step = np.arange(len(ids)), 1
         while len(at := at[at + step < len(ids)]) and len(at := at[buckets[at] == buckets[at + step]]):
             a = at[groups[at] != groups[at + step]]
             a = a[(slots[a] != slots[a + step]).sum(axis=1) <= FARTHEST]
+            a = a[np.count_nonzero(sketches[a] != sketches[a + step], axis=1) <= FARTHEST_SKETCH]
             if len(a):
                 yield _pairs(ids[a], ids[a + step])
             step += 1
@@ -204,8 +222,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         still = still.where((F.col("low") < F.col("high")) & (F.col("members") > least)).select("bucket", "members")
         return stage_table(member.join(still, "bucket").join(vertices.select("id", "signature"), "id"), "open")
 
-    def candidates(members: DataFrame, compare) -> DataFrame:
-        rows = members.select("bucket", "id", "component", "signature").repartition("bucket").sortWithinPartitions("bucket")
+    def candidates(members: DataFrame, compare, *more: str) -> DataFrame:
+        rows = members.select("bucket", "id", "component", "signature", *more).repartition("bucket").sortWithinPartitions("bucket")
         return rows.mapInArrow(compare, "a long, b long").distinct()
 
     many = open_members(MANY_MEMBERS)
@@ -217,7 +235,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         split = full.select("id", "bucket", "signature").mapInArrow(_keys(1), "bucket long, id long")
         split = split.join(left.select("id", "component", "signature").dropDuplicates(["id"]), "id")
         left = left.where(F.col("members") <= FULL_BUCKET).select(split.columns).union(split)
-    links = stage_table(links.union(confirmed(candidates(left, _across), texts)), "confirmed")
+    wanted = texts.join(left.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text")
+    left = left.join(stage_table(wanted.mapInArrow(_sketches, "id long, sketch binary"), "sketches"), "id")
+    links = stage_table(links.union(confirmed(candidates(left, _across, "sketch"), texts)), "confirmed")
 
     group = components(links).withColumnRenamed("component", "component_id")
     classes = vertices.select(*same_set, "id").join(group, "id", "left").select(
