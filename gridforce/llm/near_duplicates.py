@@ -50,6 +50,12 @@ MANY_MEMBERS = 50
 FULL_BUCKET = 2000
 SIMILAR_PERCENT = 75
 
+#: Slots of a chunk that its join keys keep.
+_KEPT = list(combinations(range(CHUNK_SLOTS), CHUNK_SLOTS - ERRORS))
+#: For each set of agreeing slots of a chunk, as bits, the keys that two texts share.
+_SHARED = np.array([sum(1 << k for k, kept in enumerate(_KEPT) if all(agreeing >> slot & 1 for slot in kept))
+                    for agreeing in range(1 << CHUNK_SLOTS)], dtype=np.int64)
+
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 1 << 63, SLOTS, dtype=np.uint64) | np.uint64(1)
 _SKETCH_FACTORS = _rng.integers(1, 1 << 63, SKETCH_SLOTS, dtype=np.uint64) | np.uint64(1)
@@ -110,11 +116,12 @@ def _keys(half: int):
             salt = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
             slots = _slots(batch.column(2))[:, half * HALF : (half + 1) * HALF].astype(np.uint64)
             for chunk in range(CHUNKS):
-                for number, kept in enumerate(combinations(range(CHUNK_SLOTS), CHUNK_SLOTS - ERRORS)):
+                for number, kept in enumerate(_KEPT):
                     key = salt + np.uint64(chunk * 1000 + number + 1)
                     for k in kept:
                         key = mix(key + (slots[:, chunk * CHUNK_SLOTS + k] + np.uint64(1)) * _KEY_FACTORS[k])
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids], ["bucket", "id"])
+                    place = pa.array(np.full(len(key), chunk * len(_KEPT) + number))
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids, place], ["bucket", "id", "number"])
 
     return run
 
@@ -152,16 +159,27 @@ def _with_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _pairs(np.full(len(near), ids[centre]), ids[near])
 
 
+def _first_bucket(alike: np.ndarray, open_in: np.ndarray) -> np.ndarray:
+    """Number of the first bucket, as a bit, in which each pair meets; `alike` tells the agreeing slots."""
+    agreeing = alike[:, :HALF].reshape(-1, CHUNKS, CHUNK_SLOTS) @ (1 << np.arange(CHUNK_SLOTS))
+    shared = (_SHARED[agreeing] << (len(_KEPT) * np.arange(CHUNKS))).sum(axis=1) & open_in
+    return shared & -shared
+
+
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All near pairs of each bucket whose members belong to different components."""
+    """All near pairs of each bucket whose members belong to different components.
+
+    A pair that meets in several buckets is told by the first. Parts of a split bucket (number -1) tell all theirs."""
     for table in _whole_buckets(batches):
         ids, groups, slots = table["id"].to_numpy(), table["component"].to_numpy(), _slots(table["signature"])
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH_SLOTS)
-        buckets = table["bucket"].to_numpy()
+        buckets, number, open_in = (table[c].to_numpy() for c in ("bucket", "number", "open_in"))
         at, step = np.arange(len(ids)), 1
         while len(at := at[at + step < len(ids)]) and len(at := at[buckets[at] == buckets[at + step]]):
             a = at[groups[at] != groups[at + step]]
-            a = a[(slots[a] != slots[a + step]).sum(axis=1) <= FARTHEST]
+            alike = slots[a] == slots[a + step]
+            first = _first_bucket(alike, open_in[a] & open_in[a + step]) == 1 << np.maximum(number[a], 0)
+            a = a[(alike.sum(axis=1) >= SLOTS - FARTHEST) & (first | (number[a] < 0))]
             a = a[np.count_nonzero(sketches[a] != sketches[a + step], axis=1) <= FARTHEST_SKETCH]
             if len(a):
                 yield _pairs(ids[a], ids[a + step])
@@ -204,7 +222,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "signature")).alias("first")).select(*same_set, "first.*")
     vertices = stage_table(vertices.withColumnRenamed("doc_id", "id"), "vertices")
 
-    keyed = vertices.select("id", F.lit(0).cast("long").alias("bucket"), "signature").mapInArrow(_keys(0), "bucket long, id long")
+    keyed = vertices.select("id", F.lit(0).cast("long").alias("bucket"), "signature").mapInArrow(_keys(0), "bucket long, id long, number long")
     shared = keyed.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail")
     buckets = stage_table(keyed.join(shared.select("bucket", "head"), "bucket"), "buckets")
 
@@ -216,7 +234,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def open_members(least: int) -> DataFrame:
         """Members of buckets of more than `least` that still hold several components."""
         group = components(links)
-        member = buckets.select("bucket", "id").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        member = buckets.select("bucket", "id", "number").join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
         still = member.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
         still = still.where((F.col("low") < F.col("high")) & (F.col("members") > least)).select("bucket", "members")
@@ -232,12 +250,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     left = open_members(0)
     full = left.where(F.col("members") > FULL_BUCKET)
     if not full.isEmpty():
-        split = full.select("id", "bucket", "signature").mapInArrow(_keys(1), "bucket long, id long")
+        split = full.select("id", "bucket", "signature").mapInArrow(_keys(1), "bucket long, id long, number long")
+        split = split.withColumn("number", F.lit(-1).cast("long"))
         split = split.join(left.select("id", "component", "signature").dropDuplicates(["id"]), "id")
         left = left.where(F.col("members") <= FULL_BUCKET).select(split.columns).union(split)
+    # The buckets, as bits, in which a member meets others directly.
+    direct = left.where("number >= 0").groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, cast(number as int))")).alias("open_in"))
+    left = left.join(direct, "id", "left").withColumn("open_in", F.coalesce("open_in", F.lit(0)))
     wanted = texts.join(left.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text")
     left = left.join(stage_table(wanted.mapInArrow(_sketches, "id long, sketch binary"), "sketches"), "id")
-    links = stage_table(links.union(confirmed(candidates(left, _across, "sketch"), texts)), "confirmed")
+    links = stage_table(links.union(confirmed(candidates(left, _across, "sketch", "number", "open_in"), texts)), "confirmed")
 
     group = components(links).withColumnRenamed("component", "component_id")
     classes = vertices.select(*same_set, "id").join(group, "id", "left").select(
