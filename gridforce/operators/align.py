@@ -2,10 +2,11 @@
 
 Arrays align by position; tables must be brought together by key. All inputs
 of a year are aligned at once into one wide row per cell, so every target is
-derived from a single shuffle. Rows are hash-partitioned on (year, time) -
-whole time steps stay together, which keeps the written files clustered by
-time for the later regridding - and the per-cell aggregation then runs in the
-same stage without another exchange.
+derived from a single shuffle. Rows are hash-partitioned on (year, time, band
+of latitudes) - neighbouring cells of a time step stay together, which keeps
+the written files clustered for the later regridding, and no task has to hold
+a whole step of a fine grid - and the per-cell aggregation then runs in the same
+stage without another exchange.
 
 Per input ``s`` the wide row carries the value ``s`` and ``n_s``, the number of
 distinct rows seen for that cell: 0 (absent), 1, or 2 meaning two or more.
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 from gridforce import catalog
 
+# Degrees of latitude that travel together.
+BAND_DEGREES = 30
+
 CELL_KEYS = ("year", "time", "latitude", "longitude")
 
 
@@ -37,7 +41,7 @@ def cell_table(rows: DataFrame, short_names: Sequence[str], keys: Sequence[str]
     code_of = F.create_map(*[x for k, s in enumerate(short_names) for x in (F.lit(s), F.lit(k))])
     narrow = (rows.where(F.col("short_name").isin(list(short_names)))
               .select(*keys, F.element_at(code_of, F.col("short_name")).cast("tinyint").alias("p"),
-                      "value"))
+                      "value", F.floor(F.col("latitude") / BAND_DEGREES).alias("_band")))
     aggs = []
     for k, s in enumerate(short_names):
         is_s = F.col("p") == k
@@ -47,7 +51,7 @@ def cell_table(rows: DataFrame, short_names: Sequence[str], keys: Sequence[str]
             F.max(v).alias(f"_hi_{s}"),
             F.max(F.when(is_s & F.col("value").isNull(), 1).otherwise(0)).alias(f"_null_{s}"),
         ]
-    g = narrow.repartition(*keys[:-2]).groupBy(*keys).agg(*aggs)
+    g = narrow.repartition(*keys[:-2], "_band").groupBy(*keys, "_band").agg(*aggs)
     cols = [F.col(k) for k in keys]
     for s in short_names:
         lo, hi, nul = F.col(f"_lo_{s}"), F.col(f"_hi_{s}"), F.col(f"_null_{s}")

@@ -49,22 +49,3 @@ def derive_targets(cells: DataFrame, targets: Sequence[str], exact_only: bool =
     return (cells.select(*keys, F.inline(F.array(*parts)))
             .where("_keep")
             .select(*(k for k in keys if k not in CELL_KEYS), *FIELD_COLUMNS))
-
-
-def wide_targets(cells: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """One row per cell with, per target, its value column and a ``has_<name>``
-    flag (the cell is held exactly once by that target's inputs)."""
-    cols = []
-    for t in targets:
-        cols += [F.when(target_exact(t), formula(t).cast("float")).alias(t),
-                 target_exact(t).alias(f"has_{t}")]
-    return cells.select(*CELL_KEYS, *cols)
-
-
-def keep_single_variable(wide: DataFrame, name: str) -> DataFrame:
-    """Keys and one variable of a wide table, as ``value``: rows where that
-    variable has a cell, NULL values kept, other variables dropped."""
-    t = catalog.target(name).name
-    if t not in wide.columns:
-        raise ValueError(f"variable {t} is not in the table")
-    return wide.where(F.col(f"has_{t}")).select(*CELL_KEYS, F.col(t).alias("value"))

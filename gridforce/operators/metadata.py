@@ -113,14 +113,6 @@ def resolution_label(step_degrees: float) -> str:
     return f"{int(round(step_degrees * 60))}min"
 
 
-def canonical_file_name(year: int, name: str) -> str:
-    return f"{year}/ERA5.{name}.{year}.ILS.nc"
-
-
-def forcing_file_name(year: int, name: str, step_degrees: float = 0.5) -> str:
-    return f"{year}/ERA5.{resolution_label(step_degrees)}.{name}.1hrMap.ILS.{year}.nc"
-
-
 def file_names(pairs: DataFrame, step_degrees: float = 0.5) -> DataFrame:
     """(year, variable) rows with the canonical and forcing file names."""
     res = resolution_label(step_degrees)

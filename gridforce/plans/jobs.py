@@ -95,7 +95,7 @@ def _grid(field: DataFrame, step: float | None):
 # Archive and decoding -------------------------------------------------------
 
 def raw_archive_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return archive.archive_catalog(read_table(spark, root, "archive_files"))
+    return archive.archive_catalog(read_table(spark, root, "archive_files")).drop("file_ids")
 
 
 def archive_header_check(spark: SparkSession, root: str) -> DataFrame:
@@ -615,3 +615,28 @@ def streaming_backfill(spark: SparkSession, root: str) -> DataFrame:
     q = start_backfill_stream(spark, _stream_path(root, "raw_values"), files, store, f"{run}/checkpoint")
     q.awaitTermination()
     return store.read("final")
+
+
+# Upkeep ----------------------------------------------------------------------
+
+def stale_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each published output is older than the files and outputs it was made from."""
+    return reports.staleness(_log_published(spark, root), archive.archive_catalog(read_table(spark, root, "archive_files")),
+                             read_table(spark, root, "archive_files"))
+
+
+def archive_copy_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """How the two copies of files that are stored twice differ, and whether the second can go."""
+    return reports.copy_comparison(*_tables(spark, root))
+
+
+def area_mean_forcing(spark: SparkSession, root: str) -> DataFrame:
+    """One hourly forcing series per area and variable, averaged over the area."""
+    values = read_table(spark, root, "area_values")
+    weights = coverage(node_overlaps(areas.area_nodes(values), areas.FORCING_GRID), areas.FORCING_GRID)
+    return reports.area_means(areas.build_area_forcing(values)[0], weights)
+
+
+def gap_free_forcing(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Writes a year's forcing fields with their missing values filled from earlier and later steps, and returns them."""
+    return stage_table(reports.fill_gaps(forcing_unit_conversion(spark, root, year)), "gap-free")

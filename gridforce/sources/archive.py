@@ -24,7 +24,8 @@ def archive_catalog(files: DataFrame, archive_root: str = DEFAULT_ARCHIVE_ROOT)
 
     A data file sits in the archive root or in a folder named for its year;
     the name must match exactly (case-sensitive, known parameter). When both
-    places hold the file, the root copy wins. ``copies`` counts the matches.
+    places hold the file, the root copy wins. ``copies`` counts the matches and
+    ``file_ids`` lists them.
     """
     root = archive_root.rstrip("/") + "/"
     rest = F.col("path").substr(F.lit(len(root) + 1), F.length("path"))
@@ -52,8 +53,9 @@ def archive_catalog(files: DataFrame, archive_root: str = DEFAULT_ARCHIVE_ROOT)
         .agg(
             F.min_by(F.struct("file_id", "path"), F.struct("priority", "file_id")).alias("chosen"),
             F.count(F.lit(1)).cast("int").alias("copies"),
+            F.sort_array(F.collect_list("file_id")).alias("file_ids"),
         )
-        .select("parameter", "year", "short_name", "chosen.file_id", "chosen.path", "copies")
+        .select("parameter", "year", "short_name", "chosen.file_id", "chosen.path", "copies", "file_ids")
     )
 
 

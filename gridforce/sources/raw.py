@@ -10,6 +10,7 @@ so partial downloads and second copies never enter the computation.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ RAW_VALUES_SCHEMA = T.StructType([
     T.StructField("packed", T.ShortType()),
 ])
 
+# Values of one list that a Parquet scan looks up one by one.
+PUSHED_IDS = 10
+
 DECODED_COLUMNS = ("short_name", "file_year", "time", "latitude", "longitude", "value")
 
 
@@ -69,8 +73,11 @@ def unpack(packed: str, fill: str, scale: str, offset: str) -> F.Column:
 def values_of_files(values: DataFrame, headers: DataFrame) -> DataFrame:
     """Rows of the given files, by literal ids that the Parquet scan can skip row groups with.
 
-    The catalog has at most one row per parameter-year, so the list is small."""
-    return values.where(F.col("file_id").isin([r.file_id for r in headers.select("file_id").collect()]))
+    Of a longer list than PUSHED_IDS the scan would only use the range, so long lists are cut.
+    The catalog has at most one row per parameter-year, which bounds them."""
+    ids = sorted(r.file_id for r in headers.select("file_id").collect())
+    lists = [F.col("file_id").isin(ids[k:k + PUSHED_IDS]) for k in range(0, len(ids), PUSHED_IDS)]
+    return values.where(reduce(lambda a, b: a | b, lists, F.lit(False)))
 
 
 def decode_values(values: DataFrame, headers: DataFrame) -> DataFrame:
