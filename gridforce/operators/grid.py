@@ -60,10 +60,10 @@ def axis_table(field: DataFrame, keys: Sequence[str] = (), lat: str = "latitude"
     ``gap`` is the smallest difference between coordinates and ``even`` says whether all lie within
     TOLERANCE of equal spacing. The windows see distinct coordinates, not cells.
     """
-    stored = field.select(*keys, F.inline(F.array(
-        F.struct(F.lit("latitude").alias("axis"), F.col(lat).alias("c")), F.struct(F.lit("longitude").alias("axis"), F.col(lon).alias("c")))))
+    held = lambda axis, c: field.select(*keys, F.col(c).alias("c")).distinct().withColumn("axis", F.lit(axis))
+    stored = held("latitude", lat).unionByName(held("longitude", lon))
     one_axis = Window.partitionBy(*keys, "axis")
-    x = stored.where("c is not null").distinct().select(
+    x = stored.where("c is not null").select(
         *keys, "axis", "c", F.min("c").over(one_axis).alias("origin"), F.max("c").over(one_axis).alias("last"), F.count("c").over(one_axis).alias("size"),
         (F.col("c") - F.lag("c").over(one_axis.orderBy("c"))).alias("gap"))
     steps = F.when(F.col("size") > 1, (F.col("c") - F.col("origin")) / ((F.col("last") - F.col("origin")) / (F.col("size") - 1))).otherwise(0.0)

@@ -50,6 +50,9 @@ class SourceGrids:
 
     def __init__(self, grids: tuple[Axis, Axis] | dict[tuple[int, str], tuple[Axis, Axis]]):
         self.grids = grids if isinstance(grids, dict) else {None: grids}
+        if len(set(self.grids.values())) == 1:
+            # Rows on one common grid needn't be told apart.
+            self.grids = {None: next(iter(self.grids.values()))}
         self.lat = list(dict.fromkeys(a for a, _ in self.grids.values()))
         self.lon = list(dict.fromkeys(b for _, b in self.grids.values()))
 
@@ -220,7 +223,7 @@ def regrid(field: DataFrame, method: str = DEFAULT_METHOD, grid: TargetGrid | No
 
     ``method`` is one of conservative, bilinear, linear or block_mean_2x2.
     Unknown methods raise; no method silently replaces another. ``axes`` may
-    give each (year, variable) a grid of its own; rows of others are left out.
+    give each (year, variable) of the field a grid of its own.
     Output columns are the field's keys, then lat, lon, value.
     """
     if method != "linear":

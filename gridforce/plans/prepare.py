@@ -229,4 +229,5 @@ def _publish_passing(cells: DataFrame, short_names: Sequence[str], targets: Sequ
         ok_targets = [t for t in targets if any(p[1] == t for p in ok)]
         data = derive_targets(cells, ok_targets).where(pair_filter(ok))
         report.written = store.publish("stage1", data, entries, overwrite=overwrite,
-                                       sort_by=canonical_sort(lat_order), published=published)
+                                       sort_by=canonical_sort(lat_order), published=published,
+                                       steps=max(g.n_steps for g in gate.values()))

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridforce.catalog import literal_frame
+from gridforce.functions.timecodes import year_start
 
 STAGES = ("stage1", "final")
 
@@ -197,13 +198,15 @@ class Store:
         return df
 
     def publish(self, stage: str, data: DataFrame, entries: list[Entry], overwrite: bool = False,
-                sort_by: list | None = None, published: dict | None = None) -> list[dict]:
+                sort_by: list | None = None, published: dict | None = None, steps: int = 8785) -> list[dict]:
         """Write the rows of ``entries`` from ``data`` as a new version and record them.
 
         Refuses (raising ``OutputExists``, writing nothing) when any entry is
         already published and ``overwrite`` is false. Other outputs keep the
         version they have. Row counts are those of the written files.
-        ``published`` may pass the current published keys to save a manifest read.
+        ``published`` may pass the current published keys to save a manifest read,
+        and ``steps`` how many hourly steps before the end of its year an output
+        may begin, so that the rows of a part of a year spread over all tasks.
         """
         keys = [(e.year, e.variable) for e in entries]
         if not keys:
@@ -215,7 +218,7 @@ class Store:
         base = _new_write_id()
         path = self._version(stage, base)
         order = ["year", "variable"] + list(sort_by or ["time"])
-        (self._stretches(data.where(pair_filter(keys)), keys).sortWithinPartitions(*order)
+        (self._stretches(data.where(pair_filter(keys)), keys, steps).sortWithinPartitions(*order)
          .write.partitionBy("year", "variable").parquet(path))
         schema = CANONICAL_SCHEMA if stage == "stage1" else FORCING_SCHEMA
         # Counting by partition columns reads the files' footers only.
@@ -229,17 +232,17 @@ class Store:
         self._append(rows)
         return rows
 
-    def _stretches(self, data: DataFrame, keys: list[tuple[int, str]]) -> DataFrame:
+    def _stretches(self, data: DataFrame, keys: list[tuple[int, str]], steps: int) -> DataFrame:
         """Partition rows so that each task writes one stretch of time of one output.
 
-        The stretches follow from the year alone, so the rows aren't computed twice to find their ranges.
+        The stretches follow from the year, so the rows aren't computed twice to find their ranges.
         """
         years, names = sorted({y for y, _ in keys}), sorted({v for _, v in keys})
         outputs = len(years) * len(names)
-        each = max(1, min(MOST_STRETCHES, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // outputs))
-        day = F.when(F.year("time") == F.col("year"), F.dayofyear("time") - 1).otherwise(MOST_STRETCHES - 1)
+        each = min(MOST_STRETCHES, -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // outputs))
+        left = F.coalesce(F.timestamp_diff("HOUR", F.col("time").cast("timestamp_ntz"), year_start(F.col("year") + 1)), F.lit(0))
+        stretch = F.greatest(F.lit(0), F.least(F.lit(each - 1), each - 1 - F.floor(left * each / max(1, steps))))
         output = (F.array_position(F.array(*map(F.lit, years)), F.col("year")) - 1) * len(names) + F.array_position(F.array(*map(F.lit, names)), F.col("variable")) - 1
-        stretch = F.floor(F.coalesce(day, F.lit(0)) * each / MOST_STRETCHES)
         return data.repartitionById(outputs * each, (output * each + stretch).cast("int"))
 
     def record_failures(self, stage: str, failures: list[tuple[int, str, str]]) -> None:
