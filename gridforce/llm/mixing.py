@@ -1,11 +1,12 @@
 """Mixing sources to target weights by a multivariate-hypergeometric splitting tree.
 
-Every source is a shuffled sequence of its documents, read several times if its target is larger than
-its size, and cut into blocks of BLOCK_WORDS words. The number of blocks that each source gives is fixed
-by its target. A tree then splits these quotas among the output shards: at every node the blocks of one
-half are drawn without replacement from those of the node, so all shards get equally many blocks, with
-each source's share varying only as a fair draw would. A shard takes its blocks from a permutation of
-the source's, disjoint from all other shards', and its documents are shuffled by a hashed order.
+Every source gives as many blocks of about BLOCK_WORDS words as its target holds. A tree splits these
+quotas among the output shards: at every node the blocks of one half are drawn without replacement from
+those of the node, so all shards get equally many blocks, with each source's share varying only as a fair
+draw would. A source is a sequence of its documents in hashed order. Its shards own disjoint stretches of
+it, as long as their quotas, and each takes from its own stretch what its quota asks for. A source whose
+target is larger than its size is first read whole as often as it fits, and only the rest is drawn so.
+Inside a shard, documents are shuffled by another hashed order.
 
 Only one row for each source and its quotas for each shard pass through the driver.
 """
@@ -89,32 +90,48 @@ def _drawn(sized: DataFrame, targets: DataFrame, shards: int, seed: int) -> Data
     rows = targets.orderBy(F.col("source").asc_nulls_last()).collect()
     blocks = np.array([math.ceil(x["target"] / BLOCK_WORDS) for x in rows], dtype=np.int64)
     upto = split_quotas(blocks, shards, seed).cumsum(axis=1)
-    strides = [next(k for k in range(int(n * 0.618) + 1, 2 * n + 2) if math.gcd(k, n) == 1) if n else 1 for n in blocks.tolist()]
-    spark = sized.sparkSession
-    plan = spark.createDataFrame(
-        [(x["source"], int(x["source_size"]), float(x["target"]), n, k, u) for x, n, k, u in zip(rows, blocks.tolist(), strides, upto.tolist(), strict=True)],
-        "source string, source_size long, target double, blocks long, stride long, upto array<long>")
-
+    # A source's stretches end at these shares of its sequence.
+    plan = sized.sparkSession.createDataFrame(
+        [(x["source"], int(x["source_size"]), float(x["target"]), (own / max(n, 1)).tolist(), int(np.searchsorted(own, n)))
+         for x, n, own in zip(rows, blocks.tolist(), upto, strict=True)],
+        "of string, source_size long, target double, ends array<double>, last int")
+    plan = plan.withColumn("passes", F.floor(F.col("target") / F.greatest("source_size", F.lit(1)) + 1e-9))
+    plan = plan.withColumn("rest", F.greatest(F.col("target") - F.col("passes") * F.col("source_size"), F.lit(0.0)))
+
+    placed = _placed(sized, seed)
+    placed = placed.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    middle = F.col("begin") + F.col("size") / 2
+    shard_at = lambda share: F.least(F.size(F.filter("ends", lambda end: end <= share)), F.col("last"))
+    common = ["doc_id", "size", "source", "draw"]
+
+    read = placed.where("passes > 0").withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes") - 1)))
+    read = read.select(*common, "pass", shard_at((middle / F.col("source_size") + F.col("pass")) / F.col("passes")).alias("shard"))
+
+    drawn = placed.where("rest > 0").withColumn("shard", shard_at(middle / F.col("source_size")))
+    start = F.when(F.col("shard") > 0, F.element_at("ends", F.greatest("shard", F.lit(1)))).otherwise(0.0)
+    length = F.element_at("ends", F.col("shard") + 1) - start
+    drawn = drawn.withColumns({"into": middle - start * F.col("source_size"), "wanted": length * F.col("rest")})
+    drawn = stage_table(drawn.select(*common, F.col("passes").alias("pass"), "shard", "last", "rest", "into", "wanted"), "stretches")
+    # The last stretch makes up for documents that the others took a little beyond or short of their quota.
+    others = drawn.where("shard < last and into < wanted").groupBy(F.col("source").alias("of")).agg(F.sum("size").alias("others"))
+    drawn = drawn.join(others, F.col("source").eqNullSafe(F.col("of")), "left")
+    enough = F.when(F.col("shard") < F.col("last"), F.col("wanted")).otherwise(F.col("rest") - F.coalesce("others", F.lit(0)))
+    taken = read.unionByName(drawn.where(F.col("into") < enough).select(*common, "pass", "shard"))
+    return taken.select("doc_id", "size", "source", "shard", F.xxhash64(F.lit(seed), "draw", "pass").alias("place"))
+
+
+def _placed(sized: DataFrame, seed: int) -> DataFrame:
+    """Documents with words and the words before each in its source's hashed order: doc_id, source, size, draw, begin."""
     slices = 1 + sized.count() // SLICE_DOCUMENTS
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    dealt = sized.where("size > 0").withColumns({"draw": draw, "slice": F.shiftrightunsigned(draw, 32) * slices / (1 << 32)})
-    dealt = dealt.withColumn("slice", F.floor("slice"))
+    dealt = sized.where("size > 0").withColumns({"draw": draw, "slice": F.floor(F.shiftrightunsigned(draw, 32) * slices / (1 << 32))})
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy("source", "slice").agg(F.sum("size").alias("n")).select(
-        "source", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+        F.col("source").alias("of"), F.col("slice").alias("at"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
     inside = Window.partitionBy("source", "slice").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = dealt.withColumn("begin", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    same = lambda a, b, *columns: [a[c].eqNullSafe(b[c]) for c in columns]
-    placed = placed.join(offsets, same(placed, offsets, "source", "slice")).select(
-        "doc_id", placed.source, "size", "draw", (F.col("begin") + F.col("offset")).alias("begin"))
-    taken = placed.join(plan, same(placed, plan, "source")).select(
-        "doc_id", placed.source, "size", "draw", "target", "blocks", "stride", "upto",
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)), lambda k: F.col("begin") + k * F.col("source_size"))).alias("begin"))
-    taken = taken.where(F.col("begin") + F.col("size") / 2 < F.col("target"))
-    block = F.least(F.floor(F.col("begin") / BLOCK_WORDS), F.col("blocks") - 1)
-    taken = taken.withColumn("block", block * F.col("stride") % F.col("blocks"))
-    return taken.select("doc_id", "size", "source", F.size(F.filter("upto", lambda u: u <= F.col("block"))).alias("shard"),
-                        F.xxhash64(F.lit(seed), "draw", "begin").alias("place"))
+    begun = dealt.withColumn("begin", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    return begun.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at"))).select(
+        "doc_id", "source", "size", "draw", (F.col("begin") + F.col("offset")).alias("begin"))
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:
