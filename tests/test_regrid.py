@@ -122,3 +122,21 @@ def test_cells_without_any_source_are_empty_rows(spark, method):
     out = regrid(field, method, TargetGrid(90.0)).collect()
     assert sorted(r.time for r in out) == [1] * 8 + [2] * 8
     assert all(r.value is None for r in out if r.time == 2 and r.lat < 0)
+
+
+@pytest.mark.parametrize("method", ["conservative", "bilinear", "linear"])
+def test_regional_field_computes_covered_cells_only_and_lists_all(spark, method):
+    rows = [(t, float(lat), float(lon), lat + 0.5) for t in (1, 2) for lat in range(10, 15) for lon in range(3)]
+    field = spark.createDataFrame(rows, "time int, latitude double, longitude double, value double")
+    grid = TargetGrid(2.0)
+    computed = regrid(field, method, grid, blocks=True).collect()
+    out = regrid(field, method, grid).collect()
+    assert sum(r.lat_cells * r.lon_cells for r in computed) == len(out) == 2 * 90 * 180
+    cells = {(grid_lat, grid_lon) for grid_lat in range(-89, 90, 2) for grid_lon in range(1, 360, 2)}
+    assert {(r.lat, r.lon) for r in out if r.time == 1} == {(r.lat, r.lon) for r in out if r.time == 2} == cells
+    held = {(r.lat, r.lon) for r in out if r.value is not None}
+    lons = {"conservative": {359, 1, 3}, "bilinear": set(range(1, 360, 2)), "linear": {1}}[method]
+    assert held == {(lat, lon) for lat in ((9, 11, 13, 15) if method == "conservative" else (11, 13)) for lon in lons}
+    if method != "bilinear":
+        # Cells beyond the field cost nothing: they aren't rows until the end.
+        assert len(computed) <= 2 * (len(lons) + 1) * 5
