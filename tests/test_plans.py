@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from gridforce import session
+from gridforce.operators.align import integrity_report
+from gridforce.operators.boundary import close_year_boundary
 from gridforce.operators.grid import TargetGrid, source_axes
 from gridforce.operators.regrid import regrid
+from gridforce.operators.timeaxis import step_counts
 from gridforce.session import read_table
 from gridforce.sources import raw
 
@@ -33,3 +37,16 @@ def test_regrid_broadcasts_weights_and_shuffles_once(spark):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(year" in line]
     # One carries the partial sums of the cells, the other only the distinct keys of the field.
     assert sorted("lat#" in line for line in exchanges) == [False, True], plan
+
+
+def test_counting_rows_of_a_step_needs_the_exchange_of_the_collapse_only(spark, small):
+    rows = close_year_boundary(raw.decoded_values(read_table(spark, small, "raw_values"), read_table(spark, small, "archive_files")))
+    exchanges = lambda df: [line for line in physical_plan(df).splitlines() if "Exchange hashpartitioning(" in line and "time#" in line]
+    assert len(exchanges(step_counts(rows))) == 1
+    assert len(exchanges(integrity_report(rows, rows.limit(0)))) <= 2
+
+
+def test_number_of_tasks_grows_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    assert session.tasks_for(spark.range(1005)) == 101
+    assert session.tasks_for(spark.range(1)) == spark.sparkContext.defaultParallelism
