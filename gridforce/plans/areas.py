@@ -16,7 +16,7 @@ from gridforce.operators.derive import derive_targets
 from gridforce.operators.grid import TargetGrid
 from gridforce.operators.timeaxis import HOURLY, time_axis_gate, time_gaps
 from gridforce.operators.units import forcing_value
-from gridforce.session import new_folder, stage_table, staged
+from gridforce.session import new_folder, stage_table, staged, tasks_for
 
 CELL_KEYS = ("area_id", "year", "time", "latitude", "longitude")
 COLUMNS = "area_id long, year int, variable string, time timestamp_ntz, lat double, lon double, value float"
@@ -76,7 +76,8 @@ def build_area_forcing(values: DataFrame, grid: TargetGrid = FORCING_GRID) -> tu
     rows = values.select("area_id", "short_name", F.col("time").cast("timestamp_ntz").alias("time"), "latitude",
                          wrap_longitude("longitude").alias("longitude"), "value").dropna(subset=["area_id", "time"])
     rows = close_year_boundary(rows.withColumn("file_year", F.year("time")))
-    with staged(cell_table(rows, catalog.SHORT_NAMES, CELL_KEYS), "area-cells") as cells:
+    tasks = tasks_for(values)
+    with staged(cell_table(rows, catalog.SHORT_NAMES, CELL_KEYS, tasks), "area-cells") as cells:
         checked = stage_table(refusals(cells), "area-checks")
         field = derive_targets(cells, catalog.TARGET_NAMES, keys=CELL_KEYS)
         field = field.join(checked.where("reason is null"), ["area_id", "year", "variable"], "left_semi")
@@ -84,7 +85,7 @@ def build_area_forcing(values: DataFrame, grid: TargetGrid = FORCING_GRID) -> tu
         # The checks let only hourly fields through.
         forcing = forcing.withColumn("value", forcing_value(F.lit(float(HOURLY))))
         path, order = new_folder(spark, "area-forcing"), ["area_id", "year", "variable", "time"]
-        (forcing.repartitionByRange(*order).sortWithinPartitions(*order, "lat", "lon")
+        (forcing.repartitionByRange(tasks, *order).sortWithinPartitions(*order, "lat", "lon")
          .write.partitionBy("area_id", "year", "variable").parquet(path))
     names = [c.split()[0] for c in COLUMNS.split(", ")]
     return spark.read.schema(COLUMNS).parquet(path).select(*names), checked.where("reason is not null")
