@@ -30,6 +30,8 @@ def test_restart_without_loss_or_double_rows(spark, small):
     q = start_decode(spark, os.path.join(incoming, "part*"), files, os.path.join(run, "sink"),
                      os.path.join(run, "ckpt"))
     q.awaitTermination()
+    # No state grows with the rows that have arrived.
+    assert not q.lastProgress["stateOperators"]
     got = [r.asDict() for r in spark.read.parquet(os.path.join(run, "sink")).collect()]
     want = [r.asDict() for r in jobs.decode_raw_values(spark, small).collect()]
     assert_same_rows(got, want, list(DECODED_COLUMNS))
