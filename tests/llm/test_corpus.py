@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -21,7 +22,7 @@ from gridforce.llm.mixing import mixture_report, split_quotas
 from gridforce.llm.near_duplicates import near_duplicates
 from gridforce.llm.quality import quality_report
 from gridforce.llm.repeated_bytes import repeated_bytes
-from gridforce.llm.repeated_passages import repeated_passages
+from gridforce.llm.repeated_passages import paragraphs_of, repeated_passages, similar_paragraphs
 from gridforce.llm.sharding import shard_report
 from gridforce.llm.token_files import token_report
 
@@ -132,6 +133,25 @@ def test_passages_with_a_changed_word_are_found_and_distant_phrases_are_not(spar
     assert len([k for k in found if k < 200]) >= 180 and not [k for k in found if k >= 200]
 
 
+def test_paragraphs_under_frequent_shingles_are_linked_like_all_pairs(spark):
+    r = Random(6)
+    # Made-up texts that begin paragraphs with a few stock phrases and go on with words of their own.
+    stock = [[f"s{k}.{i}" for i in range(12)] for k in range(3)]
+    texts = [" ".join(w for _ in range(3) for w in [*r.choice(stock)[r.randrange(3):r.randrange(6, 13)], *(f"w{r.randrange(4)}" for _ in range(r.randrange(6)))])
+             for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    units = paragraphs_of(docs).collect()
+    sets = {}
+    for x in units:
+        words = texts[x["doc_id"]].split()[x["first"] : x["first"] + x["n"]]
+        sets[x["vertex"]] = frozenset(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+    assert len(set(sets.values())) == len(sets) > 200
+    pairs = [(a, b) for a, b in combinations(sets, 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    found = similar_paragraphs(docs, paragraphs_of(docs))
+    assert {frozenset(x) for x in found.collect()} <= set(map(frozenset, pairs))
+    assert set(components(found).collect()) == set(components(spark.createDataFrame(pairs, "a long, b long")).collect())
+
+
 def test_contamination_equals_all_windows(spark, docs, rows):
     items = [(1, " ".join(rows[13][1].split()[50:75]), "x"), (2, "ONE, two; three", "x"), (2, "ONE, two; three", "x"), (10, "", "x"), (11, None, "x"), (3, "no such words", "x")]
     found = _by_id(contamination_report(docs, spark.createDataFrame(items, "item_id long, text string, doc_id string")))
