@@ -45,7 +45,7 @@ class Axis:
         c = F.col(coord) if isinstance(coord, str) else coord
         if self.size == 1:
             return F.lit(0)
-        return F.round((c - F.lit(self.origin)) / F.lit(self.step)).cast("int")
+        return F.rint((c - F.lit(self.origin)) / F.lit(self.step)).cast("int")
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """(index, coordinate) rows."""

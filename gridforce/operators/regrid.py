@@ -78,7 +78,7 @@ class SourceGrids:
         if None in self.grids:
             lat, lon = self.grids[None]
             return self.numbered(field).withColumns({"lat_src": lat.index_of("latitude"), "lon_src": lon.index_of("longitude")})
-        index = lambda k, c: F.round((F.col(c) - F.col(f"{k}_origin")) / F.col(f"{k}_step")).cast("int")
+        index = lambda k, c: F.rint((F.col(c) - F.col(f"{k}_origin")) / F.col(f"{k}_step")).cast("int")
         return self.numbered(field).withColumns({"lat_src": index("lat", "latitude"), "lon_src": index("lon", "longitude")})
 
 
@@ -207,16 +207,15 @@ def with_empty_cells(cells: DataFrame, empty: dict[str, Column] | None = None) -
     ``empty`` gives the columns that differ there, by default a value of NULL."""
     empty = {"value": F.lit(None)} if empty is None else empty
     names = [c for c in cells.columns if c not in BLOCK_COLUMNS]
-    n = F.coalesce(F.col("lat_cells") * F.col("lon_cells"), F.lit(1))
-    x = cells.withColumn("_k", F.explode(F.sequence(F.lit(0), n - 1)))
-    step, own = F.col("grid_step"), F.col("_k") == 0
-
-    def centre(c: str, start: float, further: Column) -> Column:
-        first = F.lit(start) + step / 2
-        return F.when(own, F.col(c)).otherwise(first + (F.round((F.col(c) - first) / step) + further) * step)
-
-    k, width = F.col("_k"), F.col("lon_cells")
-    moved = {"lat": centre("lat", -90.0, F.floor(k / width)), "lon": centre("lon", 0.0, k % width)}
+    step = F.col("grid_step")
+    first = {"lat": F.lit(-90.0) + step / 2, "lon": F.lit(0.0) + step / 2}
+    numbers = lambda c: F.explode(F.sequence(F.lit(0), F.coalesce(F.col(f"{c}_cells"), F.lit(1)) - 1))
+    centre = lambda c: first[c] + (F.col(f"_{c}_index") + F.col(f"_{c}_k")) * step
+    # What is the same for a block, or for a line of it, is computed once.
+    x = cells.withColumns({f"_{c}_index": F.floor((F.col(c) - first[c]) / step + 0.5) for c in first}).withColumn("_lat_k", numbers("lat"))
+    x = x.withColumn("lat", F.when(F.col("_lat_k") == 0, F.col("lat")).otherwise(centre("lat"))).withColumn("_lon_k", numbers("lon"))
+    own = (F.col("_lat_k") == 0) & (F.col("_lon_k") == 0)
+    moved = {"lon": F.when(F.col("_lon_k") == 0, F.col("lon")).otherwise(centre("lon"))}
     moved |= {c: F.when(own, F.col(c)).otherwise(e) for c, e in empty.items()}
     return x.select(*(moved[c].alias(c) if c in moved else c for c in names))
 
