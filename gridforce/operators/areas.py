@@ -55,14 +55,21 @@ def coverage(overlaps: DataFrame, grid: TargetGrid) -> DataFrame:
             .withColumn("cell_area", cell).withColumn("fraction", F.col("covered_area") / F.col("cell_area")))
 
 
-def regrid_by_overlap(field: DataFrame, overlaps: DataFrame) -> DataFrame:
+def every_cell(field: DataFrame, cells: DataFrame, tasks: int) -> DataFrame:
+    """Every time of a field with each target cell of its area.
+
+    The times are few, but not these rows: dealing them out keeps Spark from giving all of them to one task."""
+    return field.select(*FIELD_KEYS).distinct().repartition(tasks).join(F.broadcast(cells), "area_id")
+
+
+def regrid_by_overlap(field: DataFrame, overlaps: DataFrame, tasks: int) -> DataFrame:
     """Mean of the overlapping nodes, weighted by overlap; NULL if one of them is NULL or absent at that time.
 
     ``field`` has FIELD_KEYS, latitude, longitude and value. Every time of a field gets a row for each
     target cell of its area.
     """
     cells = overlaps.groupBy("area_id", "lat", "lon").agg(F.count(F.lit(1)).alias("nodes"))
-    every = field.select(*FIELD_KEYS).distinct().join(cells, "area_id")
+    every = every_cell(field, cells, tasks)
     v = F.col("value").cast("double")
     parts = field.join(overlaps, ["area_id", "latitude", "longitude"]).select(
         *FIELD_KEYS, "lat", "lon", F.when(v.isNotNull(), F.col("overlap")).alias("w"), (F.col("overlap") * v).alias("wv"))

@@ -81,7 +81,7 @@ def build_area_forcing(values: DataFrame, grid: TargetGrid = FORCING_GRID) -> tu
         checked = stage_table(refusals(cells), "area-checks")
         field = derive_targets(cells, catalog.TARGET_NAMES, keys=CELL_KEYS)
         field = field.join(checked.where("reason is null"), ["area_id", "year", "variable"], "left_semi")
-        forcing = regrid_by_overlap(field, node_overlaps(area_nodes(values), grid))
+        forcing = regrid_by_overlap(field, node_overlaps(area_nodes(values), grid), tasks)
         # The checks let only hourly fields through.
         forcing = forcing.withColumn("value", forcing_value(F.lit(float(HOURLY))))
         path, order = new_folder(spark, "area-forcing"), ["area_id", "year", "variable", "time"]

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 from math import radians, sin
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridforce.operators.areas import every_cell
 from gridforce.plans.areas import build_area_forcing
 
 LATS, LONS = (10.0, 10.25, 10.5), (-0.25, 0.0, 0.25)
@@ -53,3 +55,10 @@ def test_area_forcing_matches_a_loop(spark):
                 assert got["Tair", time, y, x] is None
             else:
                 assert got["Tair", time, y, x] == pytest.approx(mean("t2m"), rel=1e-5)
+
+
+def test_cells_of_many_times_are_dealt_to_several_tasks(spark):
+    field = spark.range(40).selectExpr("7L as area_id", "2023 as year", "'Tair' as variable", "id as time")
+    cells = spark.range(9).selectExpr("7L as area_id", "id + 0.5 as lat", "0.5 as lon")
+    held = [r["count"] for r in every_cell(field, cells, 5).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 360 and len(held) > 2 and max(held) < 180
