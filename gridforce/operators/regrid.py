@@ -189,9 +189,12 @@ def weight_tables(spark: SparkSession, methods: Sequence[str], sources: SourceGr
 
 def every_covered_cell(field: DataFrame, sources: SourceGrids, lat_w: DataFrame, lon_w: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys of the field with each target cell that its grid covers: they join the sums as rows
-    without a value, so that cells whose sources are all absent aren't lost."""
+    without a value, so that cells whose sources are all absent aren't lost.
+
+    The keys are few, but not these rows: dealing them out keeps Spark from giving all of them to one task."""
     of = lambda w, k: F.broadcast(w.select("method", f"{k}_axis", k, f"n_{k}", f"{k}_cells").distinct())
-    rows = sources.numbered(field.select(*keys).distinct()).join(of(lat_w, "lat"), "lat_axis").join(of(lon_w, "lon"), ["method", "lon_axis"])
+    tasks = int(field.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = sources.numbered(field.select(*keys).distinct().repartition(tasks)).join(of(lat_w, "lat"), "lat_axis").join(of(lon_w, "lon"), ["method", "lon_axis"])
     return rows.select(*keys, "method", "lat", "lon", "n_lat", "n_lon", "lat_cells", "lon_cells")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridforce.operators.grid import GridError, TargetGrid, source_axes
-from gridforce.operators.regrid import conservation_check, regrid
+from gridforce.operators.regrid import SourceGrids, conservation_check, every_covered_cell, regrid, weight_tables
 
 SCHEMA = "year int, variable string, time int, latitude double, longitude double, value float"
 
@@ -140,3 +141,12 @@ def test_regional_field_computes_covered_cells_only_and_lists_all(spark, method)
     if method != "bilinear":
         # Cells beyond the field cost nothing: they aren't rows until the end.
         assert len(computed) <= 2 * (len(lons) + 1) * 5
+
+
+def test_covered_cells_of_many_steps_are_dealt_to_several_tasks(spark):
+    rows = [(t, float(lat), float(lon), 1.0) for t in range(40) for lat in range(3) for lon in range(3)]
+    field = spark.createDataFrame(rows, "time int, latitude double, longitude double, value double")
+    sources, grid = SourceGrids(source_axes(field)), TargetGrid(2.0)
+    cells = every_covered_cell(field, sources, *weight_tables(spark, ["conservative"], sources, grid), ["time"])
+    held = [r["count"] for r in cells.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) > 2 and max(held) < sum(held) / 2
