@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridforce.llm import near_duplicates as near_duplicates_module
 from gridforce.llm.components import components
 from gridforce.llm.decontamination import contamination_report
 from gridforce.llm.html_text import TreeModel, labelled_pages, main_text, parse
@@ -98,6 +99,21 @@ def test_near_duplicates_meet_through_a_text_that_is_not_the_first_of_its_group(
     assert {x["doc_id"]: x["component_id"] for x in found.collect()} == group
 
 
+def test_members_of_a_full_bucket_meet_once_and_in_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "FULL_BUCKET", 10)
+    place = F.struct(F.lit(5).cast("long").alias("bucket"), F.lit(3).cast("long").alias("number"), F.lit(23).cast("long").alias("members"))
+    rows = spark.range(23).select("id", F.inline(near_duplicates_module._tasks(place))).collect()
+    assert len(rows) == 23 * 5
+    met = Counter((a.id, b.id) for a in rows for b in rows if a.id < b.id and a.bucket == b.bucket and (a.part < 0 or a.part != b.part))
+    assert met == {(a, b): 1 for a in range(23) for b in range(a + 1, 23)}
+
+
+def test_near_duplicates_meet_in_full_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "FULL_BUCKET", 10)
+    monkeypatch.setattr(near_duplicates_module, "MANY_MEMBERS", 10**9)
+    test_near_duplicates_meet_through_a_text_that_is_not_the_first_of_its_group(spark)
+
+
 def test_repeated_bytes_equal_all_strings(docs, rows):
     texts = {k: (text or "").encode() for k, text, *_ in rows}
     seen = Counter(text[i : i + 400] for text in texts.values() for i in range(len(text) - 399))
