@@ -23,7 +23,7 @@ from gridforce.llm.mixing import mixture_report, split_quotas
 from gridforce.llm.near_duplicates import near_duplicates
 from gridforce.llm.quality import quality_report
 from gridforce.llm.repeated_bytes import repeated_bytes
-from gridforce.llm.repeated_passages import paragraphs_of, repeated_passages, similar_paragraphs
+from gridforce.llm.repeated_passages import paragraphs_in_company, paragraphs_of, repeated_passages, similar_paragraphs
 from gridforce.llm.sharding import shard_report
 from gridforce.llm.token_files import token_report
 
@@ -166,6 +166,20 @@ def test_paragraphs_under_frequent_shingles_are_linked_like_all_pairs(spark):
     found = similar_paragraphs(docs, paragraphs_of(docs))
     assert {frozenset(x) for x in found.collect()} <= set(map(frozenset, pairs))
     assert set(components(found).collect()) == set(components(spark.createDataFrame(pairs, "a long, b long")).collect())
+    # Paragraphs that can't share anything leave first; the others are linked as before.
+    company = paragraphs_in_company(docs)
+    assert set(components(similar_paragraphs(docs, company.where("compared"))).collect()) == set(components(found).collect())
+
+
+def test_only_paragraphs_that_can_share_something_are_kept(spark):
+    r = Random(9)
+    text = lambda n: " ".join(f"w{r.randrange(10**9)}" for _ in range(n))
+    passage = text(60)
+    docs = spark.createDataFrame([(k, text(300)) for k in range(20)] + [(k, f"{text(50)} {passage} {text(50)}") for k in (20, 21)], "doc_id long, text string").repartition(5)
+    every, kept = paragraphs_of(docs).collect(), paragraphs_in_company(docs).collect()
+    often = {v for v, n in Counter(x["vertex"] for x in every).items() if n > 1}
+    assert often and often <= {x["vertex"] for x in kept}
+    assert {x["doc_id"] for x in kept} == {20, 21} and len(kept) < len(every) / 10
 
 
 def test_contamination_equals_all_windows(spark, docs, rows):
